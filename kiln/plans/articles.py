@@ -10,7 +10,8 @@ from kiln.operators import metrics as X
 from kiln.operators import sequence as Q
 from kiln.operators import spans as S
 from kiln.sources.files import write_table
-from kiln.sources.tables import read_table
+from kiln.sources.models import is_complete, mark_complete, model_folder
+from kiln.sources.tables import read_table, table_path
 
 REPAIRED = ["file_name", "doc_id", "sent_idx", "token_pos", "word", "tag"]
 CRF_ITERATIONS = 200
@@ -143,10 +144,19 @@ def gazetteer_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_tagger(spark: SparkSession, folder: str, max_iter: int = CRF_ITERATIONS) -> tuple[str, DataFrame]:
-    """Train the CRF on the train sentences, save its weights, and return (model path, featured tokens)."""
+    """Train the CRF on the train sentences and save its weights; return (model folder, featured tokens).
+
+    A model already saved for the same inputs and settings is reused, so
+    scoring jobs tag with the saved model instead of training again.
+    """
     featured = write_table(spark, _featured(spark, folder).withColumn("split", Q.sentence_side()), "featured-tokens")
-    model = C.train_crf(spark, featured.where(F.col("split") == "train"), max_iter=max_iter)
-    return model.save(spark), featured
+    inputs = [table_path(folder, "annotated_articles"), table_path(folder, "pos_corpus")]
+    path = model_folder(spark, "entity-crf", inputs, {"c1": 0.1, "c2": 0.01, "max_iter": max_iter})
+    if not is_complete(spark, path):
+        model = C.train_crf(spark, featured.where(F.col("split") == "train"), max_iter=max_iter)
+        model.save(spark, path)
+        mark_complete(spark, path)
+    return path, featured
 
 
 def entity_tagger_train(spark: SparkSession, folder: str) -> DataFrame:

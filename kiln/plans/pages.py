@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kiln.functions.html import register_html_functions
 from kiln.operators import metrics as X
 from kiln.operators import pages as P
-from kiln.operators.classify import PageClassifier, fit_page_classifier
+from kiln.operators.classify import MAX_ITER, REG_PARAM, PageClassifier, fit_page_classifier
 from kiln.session import new_work_dir
 from kiln.sources.files import write_csv, write_table
-from kiln.sources.tables import read_table
+from kiln.sources.models import is_complete, mark_complete, model_folder
+from kiln.sources.tables import read_table, table_path
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,13 +100,15 @@ def train_page_classifier(spark: SparkSession, folder: str, model_path: str | No
     pages, labels = _pages(spark, folder), _labels(spark, folder)
     ex = P.examples(pages, labels)
     texts = P.page_text(pages)
-    train = ex.where(F.col("split") == "train").join(texts, on="page_id", how="inner").cache()
-    vocab = [r.term for r in P.vocabulary(P.tokenize(train.select("page_id", "text").dropDuplicates(["page_id"]))).orderBy("term_index").collect()]
-    tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
-    model = fit_page_classifier(train, vocab, tags)
-    path = model_path or new_work_dir(spark, "page-classifier")
-    model.save(path)
-    train.unpersist()
+    inputs = [table_path(folder, "web_pages"), table_path(folder, "page_labels")]
+    path = model_path or model_folder(spark, "page-classifier", inputs, {"max_iter": MAX_ITER, "reg": REG_PARAM})
+    if not is_complete(spark, path):
+        train = write_table(spark, ex.where(F.col("split") == "train").join(texts, on="page_id", how="inner"), "page-train")
+        docs = P.tokenize(train.select("page_id", "text").dropDuplicates(["page_id"]))
+        vocab = [r.term for r in P.vocabulary(docs).orderBy("term_index").collect()]
+        tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
+        fit_page_classifier(train, vocab, tags).save(path)
+        mark_complete(spark, path)
     holdout = ex.where(F.col("split") == "holdout").join(texts, on="page_id", how="inner")
     scored = PageClassifier.load(path).predict(holdout)
     return path, scored.select("page_id", "tag", "predicted")
