@@ -36,18 +36,16 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "kil
 
 
 def _configured_root(spark: SparkSession) -> str | None:
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if root:
-        return root
-    return spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    return root or None
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate data.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it. A local-mode
-    session without it gets a new temporary folder, registered as the
-    checkpoint folder so later calls agree. A cluster session without it is
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``) when the
+    cluster sets it. A local-mode session without it gets a new temporary
+    folder, registered as the checkpoint folder so later calls agree. A cluster session without it is
     an error: a machine-local folder would not survive a lost executor.
     """
     root = _configured_root(spark)
@@ -57,9 +55,8 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="kiln-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -14,9 +14,8 @@ from kiln.session import build_session
 def spark():
     session = build_session("local[4]", partitions=8, app="kiln-tests")
     session.sparkContext.setLogLevel("ERROR")
-    root = tempfile.mkdtemp(prefix="kiln-tests-")
-    session.conf.set("spark.checkpoint.dir", root)
-    session.sparkContext.setCheckpointDir(root)
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-tests-"))
     yield session
     session.stop()
 
