@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import epoch_date, hour_key, slot_start
-from kiln.operators.series import expand_range, with_previous
+from kiln.operators.series import expand_range, one_per_key, with_previous
 
 HOUSEHOLD = ["house_id", "household_id"]
 MINUTE = 60
@@ -20,8 +20,13 @@ DAY = 86400
 
 
 def distinct_readings(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
-    """One row per reading_id; a null value becomes ``fill`` unless ``fill`` is None."""
-    r = readings.dropDuplicates(["reading_id"])
+    """One row per reading_id; a null value becomes ``fill`` unless ``fill`` is None.
+
+    Replays repeat the whole row, so any copy will do; taking the smallest
+    row keeps the plan deterministic, which lets Spark reuse this shuffle
+    wherever the result is read more than once.
+    """
+    r = one_per_key(readings, ["reading_id"])
     if fill is not None:
         r = r.withColumn("value", F.coalesce(F.col("value"), F.lit(float(fill))))
     return r
@@ -36,9 +41,9 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     """
     per_id = readings.groupBy("reading_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("house_id").alias("house_id"),
-        F.first("household_id").alias("household_id"),
-        F.first("epoch").alias("epoch"),
+        F.min("house_id").alias("house_id"),
+        F.min("household_id").alias("household_id"),
+        F.min("epoch").alias("epoch"),
         F.max(F.col("value").isNull().cast("int")).alias("null_value"),
     )
     same_epoch = per_id.groupBy(*HOUSEHOLD, "epoch").agg(F.count(F.lit(1)).alias("at_epoch"))
@@ -177,7 +182,7 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
         *HOUSEHOLD, "reading_id", slot_start("epoch", HOUR).alias("hour_epoch"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
     )
-    per_reading = r.groupBy(*HOUSEHOLD, "hour_epoch", "reading_id").agg(F.first("value").alias("value"))
+    per_reading = r.groupBy(*HOUSEHOLD, "hour_epoch", "reading_id").agg(F.min("value").alias("value"))
     return per_reading.groupBy(*HOUSEHOLD, "hour_epoch").agg(
         F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("readings")
     ).select(*HOUSEHOLD, F.timestamp_seconds("hour_epoch").alias("hour_start"), "value_sum", "readings")

@@ -17,6 +17,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import shared_root
+
+
+def _materialise(summary: DataFrame) -> DataFrame:
+    """Checkpoints a small per-bucket summary to the shared checkpoint folder.
+
+    The summary feeds several joins; without this each of them would read
+    and shuffle the full input again.
+    """
+    shared_root(summary.sparkSession)
+    return summary.checkpoint(eager=True)
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest row among those sharing it.
+
+    For tables whose rows sharing a key are copies this is deduplication; it
+    is deterministic (unlike ``dropDuplicates``), so Spark can reuse the
+    shuffle when the result feeds several branches of a plan.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    return df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
 
 def with_previous(
     df: DataFrame,
@@ -45,7 +70,7 @@ def with_previous(
         F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy(b)
-    edges = last.select(*part, F.lag("_last").over(wb).alias("_edge"))
+    edges = _materialise(last).select(*part, F.lag("_last").over(wb).alias("_edge"))
     joined = inner.join(edges, on=part, how="left")
     out = joined.withColumns(
         {
@@ -81,7 +106,7 @@ def with_running_sums(
     local = staged.withColumns({n: F.sum(f"_v_{n}").over(w) for n in sums})
     if not levels:
         return local.drop(*vals)
-    totals = staged.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    totals = _materialise(staged.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums]))
     offsets = totals.select(*part)
     for i, name in enumerate(names):
         parent = [*group, *names[:i]]

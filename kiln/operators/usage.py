@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.keys import alert_id, date_hour_start
 from kiln.operators.alerts import group_stray, peer_levels, running_stray, whole_units
+from kiln.operators.series import one_per_key
 
 HOUSEHOLD = ["house_id", "household_id"]
 HOUR_KEY = ["house_id", "household_id", "usage_date", "usage_hour"]
@@ -23,7 +24,7 @@ ALERT_COLUMNS = [*HOUR_KEY, "consumption", "alert", "id"]
 
 def distinct_hours(usage: DataFrame, drop_null: bool = True) -> DataFrame:
     """One row per household-hour; rows without consumption dropped unless asked."""
-    u = usage.dropDuplicates(HOUR_KEY)
+    u = one_per_key(usage, HOUR_KEY)
     return u.where(F.col("consumption").isNotNull()) if drop_null else u
 
 
@@ -115,7 +116,7 @@ def late_rows(usage: DataFrame) -> DataFrame:
     dominance count, computed per household with a sorted sweep, so a
     household's rows (one per hour of its history) are handled together.
     """
-    u = usage.dropDuplicates(HOUR_KEY).select(
+    u = one_per_key(usage, HOUR_KEY).select(
         *HOUR_KEY,
         "loaded_at",
         F.unix_seconds(date_hour_start("usage_date", "usage_hour")).alias("_hour"),

@@ -337,3 +337,47 @@ SELECT label, precision, recall,
   support::BIGINT AS support
 FROM r
 """
+
+_FEATURED = POS_TAGS_SQL.replace(
+    "SELECT r.file_name, r.sent_idx, r.token_pos, r.word, coalesce(lex.pos, sfx.pos, 'NN') AS pos",
+    ", tagged AS (SELECT r.file_name, r.sent_idx, r.token_pos, r.word, r.tag, coalesce(lex.pos, sfx.pos, 'NN') AS pos",
+).rstrip() + """
+), shaped AS (
+  SELECT *,
+    CASE WHEN regexp_matches(word, '\\p{Lu}') AND NOT regexp_matches(word, '[\\p{Ll}\\p{Lt}]') THEN 'True' ELSE 'False' END AS up,
+    CASE WHEN regexp_full_match(word, '[^\\p{Lu}\\p{Ll}\\p{Lt}]*(?:[\\p{Lu}\\p{Lt}]\\p{Ll}*(?:[^\\p{Lu}\\p{Ll}\\p{Lt}]+|$))+') THEN 'True' ELSE 'False' END AS title,
+    CASE WHEN regexp_full_match(word, '\\p{Nd}+') THEN 'True' ELSE 'False' END AS digit
+  FROM tagged
+), nb AS (
+  SELECT *,
+    lag(word) OVER w AS pw, lag(pos) OVER w AS pp, lag(up) OVER w AS pu, lag(title) OVER w AS pt, lag(digit) OVER w AS pd,
+    lead(word) OVER w AS nw, lead(pos) OVER w AS np, lead(up) OVER w AS nu, lead(title) OVER w AS nt, lead(digit) OVER w AS nd,
+    lag(token_pos) OVER w IS NULL AS first_tok, lead(token_pos) OVER w IS NULL AS last_tok
+  FROM shaped WINDOW w AS (PARTITION BY file_name, sent_idx ORDER BY token_pos)
+), feats AS (
+  SELECT file_name, sent_idx, token_pos, tag,
+    ['bias', 'word.lower=' || lower(word), 'word[-3:]=' || right(word, 3), 'word[-2:]=' || right(word, 2),
+     'word.isupper=' || up, 'word.istitle=' || title, 'word.isdigit=' || digit, 'postag=' || pos]
+    || CASE WHEN first_tok THEN ['BOS'] ELSE ['-1:word.lower=' || lower(pw), '-1:word.istitle=' || pt,
+         '-1:word.isupper=' || pu, '-1:word.isdigit=' || pd, '-1:postag=' || pp] END
+    || CASE WHEN last_tok THEN ['EOS'] ELSE ['+1:word.lower=' || lower(nw), '+1:word.istitle=' || nt,
+         '+1:word.isupper=' || nu, '+1:word.isdigit=' || nd, '+1:postag=' || np] END AS features
+  FROM nb
+)"""
+
+TOKEN_FEATURES_SQL = _FEATURED + """
+SELECT file_name, sent_idx, token_pos, features FROM feats
+"""
+
+SENTENCE_SEQUENCES_SQL = _FEATURED + """
+SELECT file_name, sent_idx, count(*)::INTEGER AS n_tokens, list(word ORDER BY token_pos) AS words,
+       list(pos ORDER BY token_pos) AS pos, list(tag ORDER BY token_pos) AS tags
+FROM tagged GROUP BY file_name, sent_idx
+"""
+
+CRF_FEATURE_INDEX_SQL = _FEATURED + """
+SELECT f.feature, tag, count(*)::BIGINT AS occurrences
+FROM (SELECT unnest(features) AS feature, tag, file_name, sent_idx FROM feats) f
+WHERE ('0x' || substr(md5(file_name || ':' || sent_idx), 1, 8))::BIGINT >= 0.2 * 4294967296
+GROUP BY f.feature, tag
+"""

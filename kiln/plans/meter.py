@@ -183,3 +183,16 @@ SELECT strftime(to_timestamp(epoch) AT TIME ZONE 'UTC', '%Y-%m-%d_%H') || '_' ||
        house_id, household_id, epoch, value, filled
 FROM rows
 """
+
+FILLED_READINGS_LEGACY_SQL = _DISTINCT_READINGS + """
+, p AS (
+  SELECT house_id, household_id, epoch, coalesce(raw_value, 0.0) AS value,
+         lag(epoch) OVER (PARTITION BY house_id, household_id ORDER BY reading_id) AS prev
+  FROM r
+)
+SELECT house_id, household_id, epoch, value, false AS filled FROM p WHERE prev IS NULL OR epoch = prev + 60
+UNION ALL
+SELECT house_id, household_id, prev + 60 + 60 * k AS epoch, 0.0 AS value, true AS filled
+FROM p, range(0, CAST(ceil(abs(epoch - prev - 60) / 60.0) AS BIGINT)) t(k)
+WHERE prev IS NOT NULL AND epoch <> prev + 60
+"""

@@ -104,7 +104,7 @@ def train_page_classifier(spark: SparkSession, folder: str, model_path: str | No
     path = model_path or model_folder(spark, "page-classifier", inputs, {"max_iter": MAX_ITER, "reg": REG_PARAM})
     if not is_complete(spark, path):
         train = write_table(spark, ex.where(F.col("split") == "train").join(texts, on="page_id", how="inner"), "page-train")
-        docs = P.tokenize(train.select("page_id", "text").dropDuplicates(["page_id"]))
+        docs = P.tokenize(train.select("page_id", "text").distinct())
         vocab = [r.term for r in P.vocabulary(docs).orderBy("term_index").collect()]
         tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
         fit_page_classifier(train, vocab, tags).save(path)

@@ -82,7 +82,7 @@ def meter_alerts(readings: DataFrame, scale: int = 1000) -> DataFrame:
         *R.HOUSEHOLD, "reading_id", (F.col("epoch") - F.pmod("epoch", F.lit(3600))).alias("hour_epoch"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
     )
-    per_reading = r.groupBy(*R.HOUSEHOLD, "hour_epoch", "reading_id").agg(F.first("value").alias("value"))
+    per_reading = r.groupBy(*R.HOUSEHOLD, "hour_epoch", "reading_id").agg(F.min("value").alias("value"))
     hourly = per_reading.groupBy(*R.HOUSEHOLD, "hour_epoch").agg(
         F.sum("value").alias("value_sum"),
         F.sum(F.round(F.col("value") * scale).cast("long")).alias("_units"),

@@ -100,6 +100,7 @@ ORACLE_NAMES = [
     "article_tokens", "article_mentions", "aligned_tokens", "unaligned_mentions", "article_token_build",
     "token_label_repair", "label_audit", "label_words", "label_counts", "token_preview", "suspect_year_tokens",
     "sentence_split", "tag_transitions", "pos_lexicon", "pos_tags", "gazetteer_baseline_report",
+    "token_features", "sentence_sequences", "crf_feature_index",
 ]
 
 

@@ -23,6 +23,7 @@ ORACLES = [
     ("filled_readings_hourly", meter.FILLED_READINGS_HOURLY_SQL),
     ("filled_hourly_means", meter.FILLED_HOURLY_MEANS_SQL),
     ("reading_ingest_publish", meter.READING_INGEST_PUBLISH_SQL),
+    ("filled_readings_legacy", meter.FILLED_READINGS_LEGACY_SQL),
 ]
 
 

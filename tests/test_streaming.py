@@ -112,3 +112,11 @@ def test_alert_streams_equal_batch_for_in_order_delivery(spark, small, tmp_path)
         run_available(rows(_stream(spark, "hourly_usage", folder)).writeStream.format("parquet").option("path", out), str(tmp_path / f"chk-{name}"))
         cols = ["house_id", "household_id", "usage_date", "usage_hour", "alert"]
         assert _rows(spark.read.parquet(out), cols) == _rows(batch(in_order), cols)
+
+
+def test_filled_stream_matches_arrival_order_statement(spark, data_root):
+    from kiln.plans import streams
+    from oracle import assert_same
+
+    folder = f"{data_root}/odd"
+    assert_same(streams.stream_filled_readings(spark, folder), streams.STREAM_FILLED_READINGS_SQL, folder)
