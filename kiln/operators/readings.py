@@ -200,15 +200,27 @@ def filled_hourly_means(readings: DataFrame, step: int = MINUTE) -> DataFrame:
     Per household the minute slots from its first to its last occupied slot
     count; an hour's empty slots in that range are ``imputed`` and join the
     denominator. Hours wholly inside a gap appear with consumption 0.
+
+    Rows are hash-partitioned once by (household, hour); deduplication, the
+    per-slot and the per-hour aggregates all group by finer keys, so they run
+    without further shuffles of the readings.
     """
-    r = distinct_readings(readings).select(*HOUSEHOLD, "epoch", "value")
-    r = r.withColumns({"slot": slot_start("epoch", step), "hour_epoch": slot_start("epoch", HOUR)})
-    real = r.groupBy(*HOUSEHOLD, "hour_epoch").agg(
-        F.sum("value").alias("value_sum"),
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("slot").alias("occupied"),
+    r = readings.select(
+        *HOUSEHOLD, "reading_id", slot_start("epoch", HOUR).alias("hour_epoch"), slot_start("epoch", step).alias("slot"),
+        F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
+    ).repartition(*HOUSEHOLD, "hour_epoch")
+    per_reading = r.groupBy(*HOUSEHOLD, "hour_epoch", "slot", "reading_id").agg(F.min("value").alias("value"))
+    per_slot = per_reading.groupBy(*HOUSEHOLD, "hour_epoch", "slot").agg(
+        F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("readings")
+    )
+    real = per_slot.groupBy(*HOUSEHOLD, "hour_epoch").agg(
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("readings").alias("readings"),
+        F.count(F.lit(1)).alias("occupied"),
+    )
+    span = readings.groupBy(*HOUSEHOLD).agg(
+        slot_start(F.min("epoch"), step).alias("first_slot"), slot_start(F.max("epoch"), step).alias("last_slot")
     )
-    span = r.groupBy(*HOUSEHOLD).agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     hours = expand_range(
         span, slot_start("first_slot", HOUR), slot_start("last_slot", HOUR), HOUR, "hour_epoch", chunk=256
     )

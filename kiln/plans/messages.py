@@ -32,14 +32,14 @@ def partial_merge_hourly(spark: SparkSession, folder: str, export_path: str | No
     """Merge partial sums into the sorted hourly table and export the hand-off CSV.
 
     Unparsable partials go to a quarantine table. The hourly table is written
-    range-partitioned in (house, household, date, hour) order, and the CSV
-    export keeps that order in one file.
+    range-partitioned in (house, household, date, hour) order; the CSV export
+    is written in parallel, its part files in that same order.
     """
     parsed = M.parse_partials(read_table(spark, folder, "batch_partials"))
     write_table(spark, parsed.where(~F.col("valid")).select("batch_id", "hour_key", "part_sum", "part_count"), "partial-quarantine")
     order = ["house_id", "household_id", "usage_date", "usage_hour"]
     hourly = write_table(spark, M.merge_partials(parsed).orderBy(*order), "hourly-table")
-    write_csv(M.hourly_export(hourly.orderBy(*order)), export_path or new_work_dir(spark, "hourly-csv"), header=False, single_file=True)
+    write_csv(M.hourly_export(hourly.orderBy(*order)), export_path or new_work_dir(spark, "hourly-csv"), header=False)
     return hourly
 
 
