@@ -28,6 +28,14 @@ def read_csv(
     return reader.csv(path)
 
 
+def stream_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    """Reads a folder of CSV files as a stream with a declared schema (columns named by position)."""
+    reader = spark.readStream.schema(schema).option("header", header)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.csv(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False, mode: str = "overwrite") -> str:
     """Write CSV; ``single_file`` funnels the rows into one part file for hand-off.
 

@@ -120,3 +120,35 @@ def test_filled_stream_matches_arrival_order_statement(spark, data_root):
 
     folder = f"{data_root}/odd"
     assert_same(streams.stream_filled_readings(spark, folder), streams.STREAM_FILLED_READINGS_SQL, folder)
+
+
+def test_history_alerts_from_csv_stream_and_live_trigger(spark, tmp_path):
+    from kiln.sources.files import stream_csv, write_csv
+    from kiln.streaming.sinks import run_stream
+
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, dt.date(2026, 1, d + 1), 7, v, start + dt.timedelta(days=d)) for d, v in enumerate([10.0, 20.0, 30.0, 20.0, 0.0])]
+    write_csv(spark.createDataFrame(rows, HOURLY_USAGE), str(tmp_path / "in" / "a"), header=False, single_file=True)
+    usage = stream_csv(spark, str(tmp_path / "in" / "*"), HOURLY_USAGE)
+    q = run_stream(J.history_alert_rows(usage).writeStream.format("parquet").option("path", str(tmp_path / "out")),
+                   str(tmp_path / "chk"), every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = [r.alert for r in spark.read.parquet(str(tmp_path / "out")).orderBy("usage_date").collect()]
+    assert got == [0, 0, 1, 0, 1]
+
+
+def test_hourly_export_reads_back_headerless(spark, data_root, tmp_path):
+    from kiln.operators import messages as M
+    from kiln.sources.files import read_csv, write_csv
+    from kiln.sources.tables import read_table
+    from pyspark.sql import types as T
+
+    hourly = M.merge_partials(M.parse_partials(read_table(spark, f"{data_root}/sf0.001", "batch_partials")))
+    path = write_csv(M.hourly_export(hourly), str(tmp_path / "csv"), header=False)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("hh1", "hh2", "dt", "hr")] + [T.StructField("val1", T.DoubleType())])
+    back = read_csv(spark, path, schema, header=False)
+    assert back.count() == hourly.count()
+    assert back.where(F.length("hh1") < 2).count() == 0
