@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.pages import split_bucket
 
 SENTENCE = ["file_name", "sent_idx"]
 DEFAULT_POS = "NN"
@@ -86,16 +85,16 @@ def tag_pos(tokens: DataFrame, corpus: DataFrame, default: str = DEFAULT_POS) ->
     return t.withColumn("pos", F.coalesce("_lex_pos", "_sfx_pos", F.lit(default))).drop("_sfx", "_lex_pos", "_sfx_pos")
 
 
-def _shape(word: Column, pos: Column, prefix: str, order: str) -> list[Column]:
-    parts = {
-        "word.lower": F.lower(word),
-        "word.istitle": _flag(is_title(word)),
-        "word.isupper": _flag(is_upper(word)),
-        "word.isdigit": _flag(is_digit(word)),
-        "postag": pos,
-    }
-    names = ["word.lower", "word.istitle", "word.isupper", "word.isdigit", "postag"] if order == "neighbour" else list(parts)
-    return [F.concat(F.lit(f"{prefix}{n}="), parts[n]) for n in names]
+def _neighbour(word: Column, pos: Column, prefix: str) -> list[Column]:
+    """The five features describing a neighbouring token, in their fixed order."""
+    parts = [
+        ("word.lower", F.lower(word)),
+        ("word.istitle", _flag(is_title(word))),
+        ("word.isupper", _flag(is_upper(word))),
+        ("word.isdigit", _flag(is_digit(word))),
+        ("postag", pos),
+    ]
+    return [F.concat(F.lit(f"{prefix}{name}="), value) for name, value in parts]
 
 
 def token_features(tagged: DataFrame) -> DataFrame:
@@ -116,8 +115,8 @@ def token_features(tagged: DataFrame) -> DataFrame:
         F.concat(F.lit("word.isdigit="), _flag(is_digit(word))),
         F.concat(F.lit("postag="), pos),
     )
-    before = F.when(first, F.array(F.lit("BOS"))).otherwise(F.array(*_shape(prev_word, prev_pos, "-1:", "neighbour")))
-    after = F.when(last, F.array(F.lit("EOS"))).otherwise(F.array(*_shape(next_word, next_pos, "+1:", "neighbour")))
+    before = F.when(first, F.array(F.lit("BOS"))).otherwise(F.array(*_neighbour(prev_word, prev_pos, "-1:")))
+    after = F.when(last, F.array(F.lit("EOS"))).otherwise(F.array(*_neighbour(next_word, next_pos, "+1:")))
     return tagged.withColumn("features", F.concat(own, before, after))
 
 
@@ -165,9 +164,3 @@ def gazetteer_predictions(tokens: DataFrame, words: list[str], label: str, outsi
     """Adds ``predicted``: ``label`` for listed words (lower-cased match), else ``outside``."""
     return tokens.withColumn("predicted", F.when(F.lower("word").isin(words), F.lit(label)).otherwise(F.lit(outside)))
 
-
-__all__ = [
-    "is_upper", "is_title", "is_digit", "suffix", "pos_lexicon", "suffix_lexicon", "tag_pos", "token_features",
-    "sentences", "sentence_side", "sentence_split", "tag_transitions", "feature_index", "gazetteer_predictions",
-    "split_bucket",
-]

@@ -162,14 +162,15 @@ def history_alert_rows(usage: DataFrame) -> DataFrame:
     """Type 1 alerts of an hourly-usage stream: household and hour of day, in delivery order."""
     staged = usage.withColumn("_day", F.unix_date("usage_date").cast("long"))
     return score_stream(
-        staged, [*HOUSEHOLD, "usage_hour"], ["loaded_at", "usage_date"], ["_day"], "consumption", USAGE_ALERT
+        staged, HOUSEHOLD, ["loaded_at", "usage_date"], ["_day"], "consumption", USAGE_ALERT, within=["usage_hour"]
     )
 
 
 def peer_alert_rows(usage: DataFrame) -> DataFrame:
     """Type 2 alerts of an hourly-usage stream: date and hour, in delivery then household order."""
     return score_stream(
-        usage, ["usage_date", "usage_hour"], ["loaded_at", "house_id", "household_id"], HOUSEHOLD, "consumption", USAGE_ALERT
+        usage, ["usage_date"], ["loaded_at", "house_id", "household_id"], HOUSEHOLD, "consumption", USAGE_ALERT,
+        within=["usage_hour"],
     )
 
 
@@ -182,7 +183,7 @@ def with_alert_id(alerts: DataFrame) -> DataFrame:
 def hourly_history_alert_rows(hourly: DataFrame) -> DataFrame:
     """Type 1 alerts of a stream of hourly means keyed by ``hour_start``."""
     staged = hourly.withColumns({"_hod": hour_of("hour_start"), "_day": F.unix_date(date_of("hour_start")).cast("long")})
-    return score_stream(staged, [*HOUSEHOLD, "_hod"], ["hour_start"], ["_day"], "consumption", HOURLY_ALERT)
+    return score_stream(staged, HOUSEHOLD, ["hour_start"], ["_day"], "consumption", HOURLY_ALERT, within=["_hod"])
 
 
 def hourly_peer_alert_rows(hourly: DataFrame) -> DataFrame:

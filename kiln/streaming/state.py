@@ -9,6 +9,7 @@ to skip re-delivered copies.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,12 +31,7 @@ FILLED = T.StructType([
     T.StructField("filled", T.BooleanType()),
 ])
 
-SCORE_STATE = T.StructType([
-    T.StructField("n", T.LongType()),
-    T.StructField("total", T.StringType()),
-    T.StructField("squares", T.StringType()),
-    T.StructField("seen", T.BinaryType()),
-])
+SCORE_STATE = T.StructType([T.StructField("book", T.StringType())])
 
 NEW_READINGS = T.StructType([
     T.StructField("reading_id", T.LongType()),
@@ -127,6 +123,7 @@ def score_stream(
     value: str,
     output: T.StructType,
     scale: int = 1000,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Scores each arriving value against its group's earlier arrivals plus itself.
 
@@ -136,37 +133,45 @@ def score_stream(
     taken in ``arrival`` order within each micro-batch; later alerts never
     change earlier ones. Output columns are those of ``output``, whose last
     column is ``alert``.
+
+    State is keyed by ``group`` with one running entry per value of the
+    ``within`` columns, so a group of the test is ``group + within``; a
+    coarser state key means fewer handler calls per micro-batch.
     """
     columns = [f.name for f in output.fields if f.name != "alert"]
-    member = list(member)
+    member, within = list(member), list(within)
 
     def handler(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _concat(chunks)
         if pdf.empty:
             return
-        if state.exists:
-            n, total, squares, seen_raw = state.get
-            total, squares = int(total), int(squares)
-            seen = set(np.frombuffer(seen_raw, dtype=np.int64).tolist())
-        else:
-            n, total, squares, seen = 0, 0, 0, set()
+        book = json.loads(state.get[0]) if state.exists else {}
         pdf = pdf[pdf[value].notna()].sort_values(list(arrival), kind="stable")
         ids = pdf[member[0]].to_numpy(dtype=np.int64)
         for extra in member[1:]:
             ids = ids * (1 << 24) + pdf[extra].to_numpy(dtype=np.int64)
+        subs = [json.dumps(t) for t in zip(*[pdf[c].tolist() for c in within])] if within else ["[]"] * len(pdf)
+        entries = {}
         alerts, keep = [], []
-        for i, (mid, v) in enumerate(zip(ids.tolist(), pdf[value].tolist())):
-            if mid in seen:
+        for i, (sub, mid, v) in enumerate(zip(subs, ids.tolist(), pdf[value].tolist())):
+            e = entries.get(sub)
+            if e is None:
+                n, total, squares, seen = book.get(sub, [0, "0", "0", []])
+                e = entries[sub] = [n, int(total), int(squares), set(seen)]
+            if mid in e[3]:
                 continue
-            seen.add(mid)
+            e[3].add(mid)
             x = int(round(v * scale))
-            n += 1
-            total += x
-            squares += x * x
+            e[0] += 1
+            e[1] += x
+            e[2] += x * x
+            n, total, squares = e[0], e[1], e[2]
             d = n * x - total
             alerts.append(1 if d * d > n * squares - total * total else 0)
             keep.append(i)
-        state.update((n, str(total), str(squares), np.array(sorted(seen), dtype=np.int64).tobytes()))
+        for sub, (n, total, squares, seen) in entries.items():
+            book[sub] = [n, str(total), str(squares), sorted(seen)]
+        state.update((json.dumps(book),))
         if keep:
             out = pdf.iloc[keep][columns].copy()
             out["alert"] = np.array(alerts, dtype=np.int32)
