@@ -66,6 +66,7 @@ def test_partials_merge_to_total_over_count(spark):
 
 
 def _random_readings(spark, seed, n=300):
+    """Made-up readings with gaps, repeated epochs, off-grid times, nulls and replays."""
     rnd = random.Random(seed)
     rows, rid = [], 0
     for hh in range(3):

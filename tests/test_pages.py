@@ -17,6 +17,7 @@ from kiln.sources.files import read_csv, write_csv
 from kiln.sources.tables import WEB_PAGES
 from oracle import assert_same, duckdb_rows
 
+# A made-up page exercising markup, a script holding </p>, a comment and an entity.
 SAMPLE = '<p>The <b>Café</b> &amp; MENU</p><script>var t="</p>";</script><!-- ad --><p>e-mail</p>'
 
 
@@ -103,6 +104,7 @@ def test_classifier_beats_majority_and_round_trips(spark, sf):
 
 
 def test_hyphenated_tag_decodes_whole(spark, tmp_path):
+    # Made-up training pages for two tags, one with a hyphen.
     train = spark.createDataFrame(
         [(i, "e-learning" if i % 2 else "news", ("course module lesson " if i % 2 else "breaking story report ") * 3) for i in range(12)],
         "page_id long, tag string, text string",
