@@ -166,11 +166,17 @@ def history_alert_rows(usage: DataFrame) -> DataFrame:
     )
 
 
-def peer_alert_rows(usage: DataFrame) -> DataFrame:
-    """Type 2 alerts of an hourly-usage stream: date and hour, in delivery then household order."""
+def peer_alert_rows(usage: DataFrame, expire_after_s: int | None = None, delay: str = "1 minute") -> DataFrame:
+    """Type 2 alerts of an hourly-usage stream: date and hour, in delivery then household order.
+
+    With ``expire_after_s`` a date's state is dropped once deliveries (watermarked on
+    ``loaded_at`` with ``delay``) have moved that far past its last row.
+    """
+    if expire_after_s is not None:
+        usage = usage.withWatermark("loaded_at", delay)
     return score_stream(
         usage, ["usage_date"], ["loaded_at", "house_id", "household_id"], HOUSEHOLD, "consumption", USAGE_ALERT,
-        within=["usage_hour"],
+        within=["usage_hour"], expire_after_s=expire_after_s, event_time="loaded_at" if expire_after_s is not None else None,
     )
 
 

@@ -152,3 +152,21 @@ def test_hourly_export_reads_back_headerless(spark, data_root, tmp_path):
     back = read_csv(spark, path, schema, header=False)
     assert back.count() == hourly.count()
     assert back.where(F.length("hh1") < 2).count() == 0
+
+
+@pytest.mark.parametrize("expire,expected", [(None, 1), (86400, 0)])
+def test_peer_state_expiry_is_opt_in(spark, tmp_path, expire, expected):
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    day1, day2 = dt.date(2026, 1, 30), dt.date(2026, 2, 8)
+    parts = [
+        [(h, 0, day1, 7, v, t0) for h, v in ((1, 10.0), (2, 20.0), (3, 30.0))],
+        [(1, 0, day2, 7, 5.0, t0 + dt.timedelta(days=10))],
+        [(4, 0, day1, 7, 100.0, t0 + dt.timedelta(days=10, minutes=5))],
+    ]
+    folder, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    for k, rows in enumerate(parts):
+        spark.createDataFrame(rows, HOURLY_USAGE).coalesce(1).write.parquet(f"{folder}/part-{k}")
+        alerts = J.peer_alert_rows(_stream(spark, "hourly_usage", folder), expire_after_s=expire)
+        run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out), chk)
+    late = spark.read.parquet(out).where((F.col("house_id") == 4)).collect()
+    assert [r.alert for r in late] == [expected]
