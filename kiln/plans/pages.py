@@ -94,12 +94,14 @@ def train_page_classifier(spark: SparkSession, folder: str, model_path: str | No
     """Fit features and classifier on the train split, save both, and score the holdout.
 
     Returns the model folder and ``(page_id, tag, predicted)`` for every
-    holdout example. Only the vocabulary (capped) and the tag list reach the
-    driver.
+    holdout example. The text of labelled pages is extracted once and
+    written, since training and holdout scoring both read it. Only the
+    vocabulary (capped) and the tag list reach the driver.
     """
     pages, labels = _pages(spark, folder), _labels(spark, folder)
     ex = P.examples(pages, labels)
-    texts = P.page_text(pages)
+    labelled_ids = ex.select("page_id").distinct()
+    texts = write_table(spark, P.page_text(pages.join(labelled_ids, on="page_id", how="left_semi")), "labelled-page-text")
     inputs = [table_path(folder, "web_pages"), table_path(folder, "page_labels")]
     path = model_path or model_folder(spark, "page-classifier", inputs, {"max_iter": MAX_ITER, "reg": REG_PARAM})
     if not is_complete(spark, path):
