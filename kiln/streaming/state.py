@@ -87,28 +87,31 @@ def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataF
         max_id, last = (state.get[0], state.get[1]) if state.exists else (-1, None)
         pdf = pdf.sort_values("reading_id", kind="stable").drop_duplicates("reading_id")
         pdf = pdf[pdf["reading_id"] > max_id]
+        if pdf.empty:
+            return
+        epoch = pdf["epoch"].to_numpy(dtype=np.int64)
+        value = pdf["value"].fillna(fill).to_numpy(dtype=float)
+        slot = epoch - epoch % step
+        seed = np.int64(slot[0] if last is None else last)
+        running = np.maximum.accumulate(np.concatenate([[seed], slot]))
+        before = running[:-1]
+        if last is None:
+            before = before.copy()
+            before[0] = slot[0]
+        gap = np.where(slot > before + step, (slot - before) // step - 1, 0)
+        starts = np.repeat(before + step, gap) + step * (np.arange(int(gap.sum())) - np.repeat(np.cumsum(gap) - gap, gap))
+        # Each reading comes after the zeros that precede it.
+        order_key = np.concatenate([np.repeat(np.arange(len(slot)), gap) * 2, np.arange(len(slot)) * 2 + 1])
+        e = np.concatenate([starts, epoch])[np.argsort(order_key, kind="stable")]
+        v = np.concatenate([np.full(len(starts), fill), value])[np.argsort(order_key, kind="stable")]
+        f = np.concatenate([np.ones(len(starts), dtype=bool), np.zeros(len(slot), dtype=bool)])[np.argsort(order_key, kind="stable")]
+        state.update((int(pdf["reading_id"].iloc[-1]), int(running[-1])))
         house, household = key
-        epochs, values, filled = [], [], []
-        for rid, epoch, value in zip(pdf["reading_id"], pdf["epoch"], pdf["value"]):
-            slot = int(epoch) - int(epoch) % step
-            if last is not None and slot > last + step:
-                gap = np.arange(last + step, slot, step, dtype=np.int64)
-                epochs.append(gap)
-                values.append(np.full(len(gap), fill))
-                filled.append(np.ones(len(gap), dtype=bool))
-            epochs.append(np.array([int(epoch)], dtype=np.int64))
-            values.append(np.array([fill if pd.isna(value) else float(value)]))
-            filled.append(np.zeros(1, dtype=bool))
-            last = slot if last is None else max(last, slot)
-            max_id = int(rid)
-        state.update((int(max_id), None if last is None else int(last)))
-        if epochs:
-            e = np.concatenate(epochs)
-            yield pd.DataFrame({
-                "house_id": np.full(len(e), house, dtype=np.int64),
-                "household_id": np.full(len(e), household, dtype=np.int64),
-                "epoch": e, "value": np.concatenate(values), "filled": np.concatenate(filled),
-            })
+        yield pd.DataFrame({
+            "house_id": np.full(len(e), house, dtype=np.int64),
+            "household_id": np.full(len(e), household, dtype=np.int64),
+            "epoch": e, "value": v, "filled": f,
+        })
 
     return readings.select("reading_id", "house_id", "household_id", "epoch", "value").groupBy(
         "house_id", "household_id"
