@@ -45,7 +45,7 @@ def register_html_functions(spark: SparkSession, name: str = "html_to_text") ->
     """Makes ``name(html)`` callable from SQL; returns the function name.
 
     The markup removal is a SQL function body, so it stays in the JVM; only
-    the reference decoding calls the registered Arrow UDF.
+    the character-reference decoding calls the registered Arrow UDF.
     """
     spark.udf.register("html_unescape_references", unescape_references)
     body = "html"

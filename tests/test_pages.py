@@ -21,7 +21,7 @@ from oracle import assert_same, duckdb_rows
 SAMPLE = '<p>The <b>Café</b> &amp; MENU</p><script>var t="</p>";</script><!-- ad --><p>e-mail</p>'
 
 
-def _reference_text(h, sep):
+def _python_text(h, sep):
     if h is None:
         return None
     h = re.sub(r"(?s)<!--.*?-->", sep, h)
@@ -43,11 +43,11 @@ def test_fixture_tokens(spark):
 
 
 @pytest.mark.parametrize("name,sep", [("page_text", ""), ("page_text_spaced", " "), ("page_text_sql", "")])
-def test_text_matches_reference(spark, odd, name, sep):
+def test_text_matches_plain_python(spark, odd, name, sep):
     raw = dict(duckdb_rows("SELECT page_id, html FROM web_pages", odd).values.tolist())
     got = {r.page_id: r.text for r in getattr(pages, name)(spark, odd).collect()}
     assert got.keys() == raw.keys()
-    assert all(got[k] == _reference_text(raw[k], sep) for k in raw)
+    assert all(got[k] == _python_text(raw[k], sep) for k in raw)
 
 
 def test_sql_function(spark):
