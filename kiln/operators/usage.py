@@ -137,6 +137,27 @@ def usage_quantiles(usage: DataFrame, accuracy: int = 10000) -> DataFrame:
     ).select("usage_hour", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
+def alert_rates(usage: DataFrame, scale: int = 1000) -> DataFrame:
+    """Per household: hours scored and how many raised each alert type as first coded, with rates.
+
+    Both alert flags are computed on one deduplicated lineage (history first,
+    then peers over the same rows), so the input is deduplicated once.
+    """
+    u = distinct_hours(usage).withColumn("_x", whole_units("consumption", scale))
+    history = running_stray(u, [*HOUSEHOLD, "usage_hour"], ["usage_date"], "_x", out="_h")
+    both = running_stray(history, ["usage_date", "usage_hour"], HOUSEHOLD, "_x", out="_p", levels=peer_levels())
+    counts = both.groupBy(*HOUSEHOLD).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("_h").cast("long").alias("history_alerts"),
+        F.sum("_p").cast("long").alias("peer_alerts"),
+        F.sum(F.col("_h") * F.col("_p")).cast("long").alias("both_alerts"),
+    )
+    return counts.withColumns({
+        "history_rate": F.col("history_alerts") / F.col("hours"),
+        "peer_rate": F.col("peer_alerts") / F.col("hours"),
+    })
+
+
 def stream_batch_diff(usage: DataFrame) -> DataFrame:
     """Household-hours whose delivery-order alert differs from the date-order alert."""
     key = HOUR_KEY

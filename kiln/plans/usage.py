@@ -70,6 +70,11 @@ def hourly_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return U.usage_quantiles(_usage(spark, folder))
 
 
+def household_alert_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household, the share of its hours flagged by each alert type, for monitoring alert volume."""
+    return U.alert_rates(_usage(spark, folder))
+
+
 def meter_alerts(readings: DataFrame, scale: int = 1000) -> DataFrame:
     """Hourly means from raw readings with both alert types as first coded.
 
@@ -203,3 +208,25 @@ ALERT_STREAM_BATCH_DIFF_SQL = _HOURS + """
 )
 SELECT * FROM f WHERE stream_alert <> batch_alert
 """
+
+HOUSEHOLD_ALERT_RATES_SQL = _HOURS + """
+, w AS (
+  SELECT *,
+    count(*) OVER h AS n1, sum(xi) OVER h AS s1, sum(xi * xi) OVER h AS q1,
+    count(*) OVER p AS n2, sum(xi) OVER p AS s2, sum(xi * xi) OVER p AS q2
+  FROM v
+  WINDOW h AS (PARTITION BY house_id, household_id, usage_hour ORDER BY usage_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         p AS (PARTITION BY usage_date, usage_hour ORDER BY house_id, household_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), f AS (
+  SELECT house_id, household_id,
+    CASE WHEN (n1 * xi - s1) * (n1 * xi - s1) > n1 * q1 - s1 * s1 THEN 1 ELSE 0 END AS ha,
+    CASE WHEN (n2 * xi - s2) * (n2 * xi - s2) > n2 * q2 - s2 * s2 THEN 1 ELSE 0 END AS pa
+  FROM w
+)
+SELECT house_id, household_id, count(*)::BIGINT AS hours, sum(ha)::BIGINT AS history_alerts,
+       sum(pa)::BIGINT AS peer_alerts, sum(ha * pa)::BIGINT AS both_alerts,
+       sum(ha) / count(*) AS history_rate, sum(pa) / count(*) AS peer_rate
+FROM f GROUP BY house_id, household_id
+"""

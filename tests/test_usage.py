@@ -23,6 +23,7 @@ ORACLES = [
     ("late_hourly_rows", usage.LATE_HOURLY_ROWS_SQL),
     ("hourly_usage_merge", usage.HOURLY_USAGE_MERGE_SQL),
     ("alert_stream_batch_diff", usage.ALERT_STREAM_BATCH_DIFF_SQL),
+    ("household_alert_rates", usage.HOUSEHOLD_ALERT_RATES_SQL),
 ]
 
 
