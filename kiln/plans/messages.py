@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import messages as M
+from kiln.plans import meter
 from kiln.session import new_work_dir
 from kiln.sources.files import write_csv, write_table
 from kiln.sources.tables import read_table
@@ -23,6 +24,18 @@ def message_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     return M.message_hourly_means(read_table(spark, folder, "meter_messages"))
 
 
+def published_topic_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means read back from the meter topic after publishing the zero-filled readings.
+
+    Publishes with ``reading_ingest_publish`` to a fresh topic folder, reads
+    the messages back and decodes them; the result equals the gap-filled
+    hourly means, so it checks the publish and consume path end to end.
+    """
+    topic = new_work_dir(spark, "meter-topic")
+    meter.reading_ingest_publish(spark, folder, topic=topic)
+    return M.message_hourly_means(spark.read.text(topic).withColumnRenamed("value", "payload"))
+
+
 def rerun_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Micro-batches whose partial sums were written twice."""
     return M.rerun_batches(read_table(spark, folder, "batch_partials"))
@@ -106,3 +119,8 @@ SELECT split_part(hour_key, '_', 3)::BIGINT AS house_id, split_part(hour_key, '_
        sum(s::DOUBLE) / sum(c::BIGINT) AS consumption, sum(c::BIGINT)::BIGINT AS readings
 FROM v WHERE ok GROUP BY ALL
 """
+
+PUBLISHED_TOPIC_HOURLY_MEANS_SQL = meter.FILLED_HOURLY_MEANS_SQL.replace(
+    "coalesce(readings, 0)::BIGINT AS readings, imputed::BIGINT AS imputed",
+    "(coalesce(readings, 0) + imputed)::BIGINT AS readings",
+)

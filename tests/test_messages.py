@@ -15,6 +15,7 @@ ORACLES = [
     ("message_hourly_means", messages.MESSAGE_HOURLY_MEANS_SQL),
     ("rerun_batches", messages.RERUN_BATCHES_SQL),
     ("partial_merge_hourly", messages.PARTIAL_MERGE_HOURLY_SQL),
+    ("published_topic_hourly_means", messages.PUBLISHED_TOPIC_HOURLY_MEANS_SQL),
 ]
 
 
