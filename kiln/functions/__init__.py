@@ -1 +1 @@
-
+"""Column expressions: keys and ids, message parsing, HTML text."""

@@ -1 +1 @@
-
+"""Jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame."""
