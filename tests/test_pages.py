@@ -123,3 +123,10 @@ def test_multiline_csv_round_trip(spark, tmp_path):
     back = read_csv(spark, path, WEB_PAGES, header=True, multiline=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert back.where(F.col("html").contains("\n")).count() == 1
+
+
+def test_single_tag_training_still_predicts(spark):
+    # Made-up pages that all carry one tag.
+    train = spark.createDataFrame([(i, "news", "breaking story report " * 3) for i in range(6)], "page_id long, tag string, text string")
+    model = fit_page_classifier(train, ["breaking", "story", "report"], ["news"])
+    assert {r.predicted for r in model.predict(train.select("page_id", "text")).collect()} == {"news"}
