@@ -53,7 +53,8 @@ def with_previous(
 ) -> DataFrame:
     """Adds ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
-    Rows are ordered by ``order`` within ``keys``. ``bucket`` must not decrease
+    Rows are ordered by ``order`` within ``keys``; the order should be unique,
+    or the carried values equal among tied rows. ``bucket`` must not decrease
     along that order (for example a day number of an epoch column). Each
     bucket is windowed on its own; the first row of a bucket takes the last
     row of the key's previous non-empty bucket, found from one summary row
