@@ -194,16 +194,14 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return p.select(*HOUSEHOLD, "hour_start", (F.col("value_sum") / F.col("readings")).alias("consumption"), "readings")
 
 
-def filled_hourly_means(readings: DataFrame, step: int = MINUTE) -> DataFrame:
-    """Hourly means as a zero-filled feed would give them, without writing the zeros.
-
-    Per household the minute slots from its first to its last occupied slot
-    count; an hour's empty slots in that range are ``imputed`` and join the
-    denominator. Hours wholly inside a gap appear with consumption 0.
+def _hour_grid(readings: DataFrame, step: int = MINUTE) -> DataFrame:
+    """Every hour of each household's span with its real sums, counts and slot coverage.
 
     Rows are hash-partitioned once by (household, hour); deduplication, the
     per-slot and the per-hour aggregates all group by finer keys, so they run
-    without further shuffles of the readings.
+    without further shuffles of the readings. Columns: household keys,
+    ``hour_epoch``, ``in_range`` (slots of the hour inside the span),
+    ``value_sum``, ``readings`` and ``occupied`` (slots holding a reading).
     """
     r = readings.select(
         *HOUSEHOLD, "reading_id", slot_start("epoch", HOUR).alias("hour_epoch"), slot_start("epoch", step).alias("slot"),
@@ -228,9 +226,19 @@ def filled_hourly_means(readings: DataFrame, step: int = MINUTE) -> DataFrame:
         F.least(F.col("hour_epoch") + (HOUR - step), F.col("last_slot")) - F.greatest(F.col("hour_epoch"), F.col("first_slot"))
     ) / step + 1
     grid = hours.select(*HOUSEHOLD, "hour_epoch", in_range.cast("long").alias("in_range"))
-    out = grid.join(real, on=[*HOUSEHOLD, "hour_epoch"], how="left").fillna(
+    return grid.join(real, on=[*HOUSEHOLD, "hour_epoch"], how="left").fillna(
         {"value_sum": 0.0, "readings": 0, "occupied": 0}
     )
+
+
+def filled_hourly_means(readings: DataFrame, step: int = MINUTE) -> DataFrame:
+    """Hourly means as a zero-filled feed would give them, without writing the zeros.
+
+    Per household the minute slots from its first to its last occupied slot
+    count; an hour's empty slots in that range are ``imputed`` and join the
+    denominator. Hours wholly inside a gap appear with consumption 0.
+    """
+    out = _hour_grid(readings, step)
     imputed = F.col("in_range") - F.col("occupied")
     return out.select(
         *HOUSEHOLD,
@@ -241,6 +249,19 @@ def filled_hourly_means(readings: DataFrame, step: int = MINUTE) -> DataFrame:
     )
 
 
+def hour_coverage(readings: DataFrame, step: int = MINUTE) -> DataFrame:
+    """Per household-hour in its span: expected slots, slots holding a reading, and their share."""
+    out = _hour_grid(readings, step)
+    return out.select(
+        *HOUSEHOLD,
+        F.timestamp_seconds("hour_epoch").alias("hour_start"),
+        F.col("readings").cast("long").alias("readings"),
+        F.col("occupied").cast("long").alias("occupied_slots"),
+        F.col("in_range").alias("expected_slots"),
+        (F.col("occupied") / F.col("in_range")).alias("coverage"),
+    )
+
+
 def active_households(readings: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct households per UTC day (HyperLogLog++) and exact row counts."""
     return readings.groupBy(epoch_date("epoch").alias("usage_date")).agg(

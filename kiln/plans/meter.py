@@ -69,6 +69,11 @@ def filled_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     return R.filled_hourly_means(_readings(spark, folder))
 
 
+def household_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each household-hour's expected minute slots that hold a real reading."""
+    return R.hour_coverage(_readings(spark, folder))
+
+
 def approx_active_households(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active households and exact reading rows per day."""
     return R.active_households(_readings(spark, folder))
@@ -196,3 +201,20 @@ SELECT house_id, household_id, prev + 60 + 60 * k AS epoch, 0.0 AS value, true A
 FROM p, range(0, CAST(ceil(abs(epoch - prev - 60) / 60.0) AS BIGINT)) t(k)
 WHERE prev IS NOT NULL AND epoch <> prev + 60
 """
+
+HOUSEHOLD_HOUR_COVERAGE_SQL = _DISTINCT_READINGS + """
+, m AS (SELECT house_id, household_id, epoch - epoch % 60 AS slot FROM r)
+, span AS (SELECT house_id, household_id, min(slot) AS lo, max(slot) AS hi FROM m GROUP BY ALL)
+, grid AS (SELECT house_id, household_id, unnest(range(lo, hi + 60, 60)) AS slot FROM span)
+, occ AS (SELECT DISTINCT house_id, household_id, slot FROM m)
+, per_hour AS (
+  SELECT g.house_id, g.household_id, g.slot - g.slot % 3600 AS hour_epoch, count(*) AS expected,
+         count(o.slot) AS occupied
+  FROM grid g LEFT JOIN occ o ON g.house_id = o.house_id AND g.household_id = o.household_id AND g.slot = o.slot
+  GROUP BY ALL
+)
+, real AS (SELECT house_id, household_id, epoch - epoch % 3600 AS hour_epoch, count(*) AS readings FROM r GROUP BY ALL)
+SELECT p.house_id, p.household_id, to_timestamp(p.hour_epoch) AS hour_start, coalesce(readings, 0)::BIGINT AS readings,
+       occupied::BIGINT AS occupied_slots, expected::BIGINT AS expected_slots, occupied / expected AS coverage
+FROM per_hour p LEFT JOIN real USING (house_id, household_id, hour_epoch)
+"""

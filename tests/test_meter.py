@@ -24,6 +24,7 @@ ORACLES = [
     ("filled_hourly_means", meter.FILLED_HOURLY_MEANS_SQL),
     ("reading_ingest_publish", meter.READING_INGEST_PUBLISH_SQL),
     ("filled_readings_legacy", meter.FILLED_READINGS_LEGACY_SQL),
+    ("household_hour_coverage", meter.HOUSEHOLD_HOUR_COVERAGE_SQL),
 ]
 
 
