@@ -172,6 +172,11 @@ def entity_tagger_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return X.classification_report(entity_tagger_train(spark, folder), "tag", "predicted")
 
 
+def entity_span_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Span-level precision, recall, F1 and support per entity label of the tagger on test sentences."""
+    return X.span_report(entity_tagger_train(spark, folder), ["file_name", "sent_idx"], "token_pos", "tag", "predicted")
+
+
 def token_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Test tokens by true and predicted label."""
     return X.confusion_matrix(entity_tagger_train(spark, folder), "tag", "predicted", "tokens")
