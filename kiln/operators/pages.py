@@ -60,6 +60,12 @@ def page_split(pages: DataFrame, labels: DataFrame, seed: int = SPLIT_SEED, shar
     return ids.select("page_id", F.when(split_bucket(F.col("page_id"), seed, share), "train").otherwise("holdout").alias("split"))
 
 
+def hash_fold(key: Column, seed: int, folds: int) -> Column:
+    """Fold number 0..folds-1 from the first 8 hex digits of md5('<seed>:<key>')."""
+    h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 8), 16, 10).cast("long")
+    return F.floor(h * folds / F.lit(2**32)).cast("int")
+
+
 def examples(pages: DataFrame, labels: DataFrame, side: str | None = None) -> DataFrame:
     """Distinct (page_id, tag) examples with their split side, optionally one side only."""
     ex = labelled(pages, labels).select("page_id", "tag").distinct()

@@ -133,6 +133,44 @@ def page_tag_predictions(spark: SparkSession, folder: str, submission_path: str
     return tagged
 
 
+def page_classifier_crossval(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Accuracy of the page classifier on each of ``folds`` repeatable folds of the labelled pages.
+
+    Pages are assigned to folds by a hash of their id (all examples of a page
+    stay together); each fold is scored by a model whose vocabulary, tag
+    numbering and weights were fitted on the other folds only. Columns:
+    ``fold``, ``examples``, ``correct``, ``accuracy`` and ``majority_share``
+    (the share of the fold's most common tag, the bar to beat).
+    """
+    pages, labels = _pages(spark, folder), _labels(spark, folder)
+    labelled = P.labelled(pages, labels).select("page_id", "tag").distinct()
+    texts = write_table(spark, P.page_text(pages.join(labelled.select("page_id").distinct(), on="page_id", how="left_semi")), "crossval-text")
+    data = write_table(spark, labelled.join(texts, on="page_id", how="inner").withColumn(
+        "fold", P.hash_fold(F.col("page_id"), P.SPLIT_SEED, folds)), "crossval-examples")
+    scored = None
+    for k in range(folds):
+        train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
+        docs = P.tokenize(train.select("page_id", "text").distinct())
+        vocab = [r.term for r in P.vocabulary(docs).orderBy("term_index").collect()]
+        tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
+        if not tags:
+            continue
+        fold_scores = fit_page_classifier(train, vocab, tags).predict(test).select("fold", "tag", "predicted")
+        scored = fold_scores if scored is None else scored.unionByName(fold_scores)
+    if scored is None:
+        return spark.createDataFrame([], "fold int, examples long, correct long, accuracy double, majority_share double")
+    scored = write_table(spark, scored, "crossval-scores")
+    per_tag = scored.groupBy("fold", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    majority = per_tag.groupBy("fold").agg(F.max("_n").alias("_top"))
+    totals = scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("examples"), F.sum(F.when(F.col("tag") == F.col("predicted"), 1).otherwise(0)).cast("long").alias("correct")
+    )
+    return totals.join(majority, on="fold").select(
+        "fold", "examples", "correct", (F.col("correct") / F.col("examples")).alias("accuracy"),
+        (F.col("_top") / F.col("examples")).alias("majority_share"),
+    )
+
+
 def page_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support per tag on the holdout."""
     holdout = page_classifier_train(spark, folder)

@@ -130,3 +130,14 @@ def test_single_tag_training_still_predicts(spark):
     train = spark.createDataFrame([(i, "news", "breaking story report " * 3) for i in range(6)], "page_id long, tag string, text string")
     model = fit_page_classifier(train, ["breaking", "story", "report"], ["news"])
     assert {r.predicted for r in model.predict(train.select("page_id", "text")).collect()} == {"news"}
+
+
+
+def test_crossval_folds_cover_every_example_once(spark, sf):
+    folds = pages.page_classifier_crossval(spark, sf).collect()
+    exp = duckdb_rows(
+        "SELECT count(*) AS n FROM (SELECT DISTINCT page_id, tag FROM page_labels "
+        "WHERE tag IS NOT NULL AND page_id IN (SELECT page_id FROM web_pages))", sf)
+    assert sum(r.examples for r in folds) == exp.n[0]
+    assert sorted(r.fold for r in folds) == list(range(len(folds)))
+    assert sum(r.correct for r in folds) / sum(r.examples for r in folds) > max(r.majority_share for r in folds) / 2
