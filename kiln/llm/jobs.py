@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, chat, decontaminate, language, neighbours, quality, samples, shards, simhash, url_filter
+from kiln.llm import bpe, chat, decontaminate, language, neighbours, pii, quality, samples, shards, simhash, url_filter
 
 SHARDS = 24
 #: Labelled documents that the quality model is fitted on.
@@ -20,6 +20,8 @@ QUALITY_SAMPLE = 6000
 #: Documents of each language that the language model is fitted on.
 LANGUAGE_SAMPLE = 500
 KEEP_SCORE = 0.3
+#: Keys the surrogates of personal data; set KILN_SURROGATE_KEY to keep them unpredictable.
+SURROGATE_KEY = os.environ.get("KILN_SURROGATE_KEY", "kiln")
 URL_RULES = [
     url_filter.Rule("net/", "block"),
     url_filter.Rule("example.net/en/", "allow"),
@@ -111,3 +113,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     return neighbours.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, vector="embedding")
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for the personal data and secrets in its text."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_entities(docs, SURROGATE_KEY, count="n_replaced")
