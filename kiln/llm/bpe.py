@@ -16,18 +16,20 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENCODED = "struct<n_tokens long, token_ids binary, token_ends binary>"
-#: Characters scanned at a time, so that memory doesn't follow the batch size.
-SCAN_CHARS = 1 << 21
+#: Bytes of a column worked on and returned at a time (more if one value is longer), so that memory doesn't follow Spark's batches.
+SLICE_BYTES = 1 << 20
 #: Pieces that a worker remembers; beyond that it starts afresh.
-CACHE_PIECES = 1 << 19
+CACHE_PIECES = 1 << 18
 #: Pieces up to this many bytes are merged together, a matrix row each; longer ones singly.
 ROW_BYTES = 40
 
@@ -156,6 +158,15 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return [p for p in parts if p]
 
 
+def slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """The columns in slices of equal rows, by the bytes of the first."""
+    sizes = pc.fill_null(pc.binary_length(columns[0]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield tuple(c.slice(a, b - a) for c in columns)
+
+
 class PairMerger:
     """The merges of :func:`merge_piece` for many short pieces at once."""
 
@@ -219,19 +230,26 @@ def _binary(offsets: np.ndarray, data) -> pa.Array:
     )
 
 
-class Codec:
-    """Encodes and decodes Arrow columns by one vocabulary."""
+def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
+
+
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """Tokens by id; empty where an id is free."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+class Encoder:
+    """Encodes Arrow columns by one vocabulary."""
 
     def __init__(self, ranks_file: bytes, classes: np.ndarray):
-        pairs = [line.split() for line in ranks_file.splitlines() if line]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.ranks = read_ranks(ranks_file)
         self.classes = classes
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.tokens = pa.array(tokens, pa.binary())
-        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.lengths = np.array([len(t) for t in token_table(self.ranks)], np.int64)
         self.merger = PairMerger(self.ranks)
         self.cache: dict[bytes, bytes] = {}
 
@@ -247,14 +265,7 @@ class Codec:
             self.cache.update(zip(short[i : i + 4096], self.merger.merge(short[i : i + 4096])))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        rows, done, size = [t or "" for t in texts.to_pylist()], [], 0
-        first = 0
-        for i, text in enumerate(rows):
-            size += len(text)
-            if size >= SCAN_CHARS or i + 1 == len(rows):
-                done.append(self._encode(rows[first : i + 1]))
-                first, size = i + 1, 0
-        return pa.concat_arrays(done) if done else self._encode([])
+        return self._encode([t or "" for t in texts.to_pylist()])
 
     def _encode(self, rows: list[str]) -> pa.Array:
         joined = "".join(rows)
@@ -284,6 +295,13 @@ class Codec:
             ["n_tokens", "token_ids", "token_ends"],
         )
 
+
+class Decoder:
+    """Decodes Arrow columns by one vocabulary."""
+
+    def __init__(self, ranks_file: bytes, classes: np.ndarray):
+        self.tokens = pa.array(token_table(read_ranks(ranks_file)), pa.binary())
+
     def decode(self, token_ids: pa.Array, token_ends: pa.Array) -> pa.Array:
         at, data = _spans(token_ids.fill_null(b""))
         _, ends = _spans(token_ends.fill_null(b""))
@@ -294,15 +312,15 @@ class Codec:
         return _binary(np.append(0, np.cumsum(sizes)), text)
 
 
-_codecs: dict[str, Codec] = {}
+_made: dict[tuple[type, str], Encoder | Decoder] = {}
 
 
-def _codec(shared: tuple[str, bytes, np.ndarray]) -> Codec:
-    """The worker's codec for a vocabulary, made on first use."""
+def _of_worker(kind: type, shared: tuple[str, bytes, np.ndarray]) -> Encoder | Decoder:
+    """The Python worker's encoder or decoder for a vocabulary, made on first use."""
     key, ranks_file, classes = shared
-    if key not in _codecs:
-        _codecs[key] = Codec(ranks_file, classes)
-    return _codecs[key]
+    if (kind, key) not in _made:
+        _made[kind, key] = kind(ranks_file, classes)
+    return _made[kind, key]
 
 
 class Tokenizer:
@@ -327,8 +345,11 @@ class Tokenizer:
         shared = self.shared
 
         @F.arrow_udf(ENCODED)
-        def encode(texts: pa.Array) -> pa.Array:
-            return _codec(shared.value).encode(texts)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = _of_worker(Encoder, shared.value)
+            for batch in batches:
+                for (texts,) in slices(batch):
+                    yield encoder.encode(texts)
 
         return encode(text)
 
@@ -337,8 +358,11 @@ class Tokenizer:
         shared = self.shared
 
         @F.arrow_udf("binary")
-        def decode(ids: pa.Array, ends: pa.Array) -> pa.Array:
-            return _codec(shared.value).decode(ids, ends)
+        def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            decoder = _of_worker(Decoder, shared.value)
+            for batch in batches:
+                for ids, ends in slices(*batch):
+                    yield decoder.decode(ids, ends)
 
         return decode(token_ids, token_ends)
 
