@@ -40,7 +40,7 @@ SYLLABLES = {
 NAME = r"\p{Lu}[\p{L}'-]+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<=(?:token|secret|password|passwd|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{6,}+",
+    "secret": r"(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{6,}+",
     "key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{4}(?![\d-])",
@@ -48,7 +48,8 @@ PATTERNS = {
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "name": rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})\.? {NAME}(?: {NAME})?",
 }
-_ENTITY = "|".join(PATTERNS.values())
+# Entities start where a word may; this is tried first, since it rules out most places at little cost.
+_ENTITY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 TITLE = rf"^(?:{TITLES['m']}|{TITLES['f']})\.? "
 
 
