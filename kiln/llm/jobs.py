@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from kiln.llm import bpe, chat, decontaminate, language, neighbours, pii, quality, samples, shards, simhash, url_filter
 
 SHARDS = 24
-#: Labelled documents that the quality model is fitted on.
-QUALITY_SAMPLE = 6000
+#: Documents of each label that the quality model is fitted on.
+QUALITY_SAMPLE = 2000
 #: Documents of each language that the language model is fitted on.
 LANGUAGE_SAMPLE = 500
 KEEP_SCORE = 0.3
@@ -62,7 +62,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
     """Fitted on labelled documents; every fifth, by the hash of its id, is held out."""
     labels = _read(spark, folder, "labels").where(_fold("doc_id", 5) != 0)
-    return quality.fit_quality(samples.labelled_sample(docs, labels, "doc_id", "text", "quality", QUALITY_SAMPLE))
+    good_share = labels.agg(F.avg("quality")).first()[0]
+    sample = samples.labelled_sample(docs, labels, "doc_id", "text", "quality", QUALITY_SAMPLE, per_label=True)
+    return quality.fit_quality(sample, good_share)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 256 << 10
 #: Most pieces of one text that go into a dictionary, spread over the text.
-PIECES_OF_ONE = 16
+PIECES_OF_ONE = 64
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -75,9 +75,12 @@ class QualityModel:
         return score(text)
 
 
-def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
+def fit_quality(sample: list[tuple[str, int]], good_share: float | None = None) -> QualityModel:
     """A model from (text, label) pairs, label 1 for good.
 
+    A sample may hold as many bad texts as good ones, which makes for better
+    dictionaries; ``good_share`` then tells how many are good among all texts.
+
     Two thirds of the pairs build the dictionaries and the rest fit the curve.
     With one class only, or no pairs at all, the score is the share of good
     labels, smoothed, for every text.
@@ -85,13 +88,15 @@ def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
     built, held = [p for i, p in enumerate(sample) if i % 3], sample[::3]
     texts = {k: [t.encode() for t, label in built if label == k and t] for k in (0, 1)}
     share = (sum(label for _, label in held) + 1) / (len(held) + 2)
-    model = QualityModel(_dictionary(texts[1]), _dictionary(texts[0]), 0.0, math.log(share / (1 - share)))
+    odds = lambda p: math.log(p / (1 - p))
+    shift = odds(min(max(good_share, 1e-3), 1 - 1e-3)) - odds(share) if good_share is not None else 0.0
+    model = QualityModel(_dictionary(texts[1]), _dictionary(texts[0]), 0.0, odds(share) + shift)
     if not texts[0] or not texts[1] or len({label for _, label in held}) < 2:
         return model
     x = np.array([model.difference(t) for t, _ in held])
     y = np.array([label for _, label in held], float)
     scale = x.std() or 1.0
-    design, weights = np.stack([x / scale, np.ones(len(x))], 1), np.array([0.0, model.intercept])
+    design, weights = np.stack([x / scale, np.ones(len(x))], 1), np.array([0.0, odds(share)])
     for _ in range(50):  # Newton steps on the lightly penalised logistic loss
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -50, 50)))
         pull = np.array([1e-2, 0.0])
@@ -100,4 +105,4 @@ def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
         weights += step
         if np.abs(step).max() < 1e-8:
             break
-    return QualityModel(model.good, model.bad, float(weights[0] / scale), float(weights[1]))
+    return QualityModel(model.good, model.bad, float(weights[0] / scale), float(weights[1]) + shift)
