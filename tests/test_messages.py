@@ -66,3 +66,12 @@ def test_partial_quarantine_and_padding(spark):
     assert merged[(7, 1)] == (4.0, 4)
     export = M.hourly_export(M.merge_partials(parsed)).collect()
     assert {(r.hh1, r.hh2) for r in export} == {("07", "01"), ("123", "04")}
+
+
+def test_payload_must_be_one_object(spark):
+    # Payloads made up for the test: text after the object, two objects, a line break in the key, an array.
+    good = '{"DT_HR_HH":"2026-03-10_10_2_0","VAL":"1"}'
+    payloads = [good, good + " junk", good + good, f"{good},{good}", good.replace("_2_0", "_2_0\\n"), f"[{good}]", ""]
+    rows = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "topic_partition int, msg_offset long, payload string")
+    parsed = M.parse_messages(rows).orderBy("msg_offset").collect()
+    assert [r["status"] == "bad" for r in parsed] == [False] + [True] * 6
