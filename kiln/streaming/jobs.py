@@ -76,9 +76,10 @@ def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Kept, since each further read would run the batch's stateful step again.
         delta = batch.groupBy(*HOUSEHOLD, slot_start("epoch", 3600).alias("hour_epoch")).agg(
             F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("d_sum"), F.count(F.lit(1)).alias("d_count")
-        ).withColumn("hour_date", F.date_from_unix_date(F.floor(F.col("hour_epoch") / 86400).cast("int")))
+        ).withColumn("hour_date", F.date_from_unix_date(F.floor(F.col("hour_epoch") / 86400).cast("int"))).persist()
         prev = earlier_batches(spark, table, batch_id)
         if prev is None:
             new = delta.select(*HOUSEHOLD, "hour_epoch", "hour_date", F.col("d_sum").alias("value_sum"), F.col("d_count").alias("readings"))
@@ -95,6 +96,7 @@ def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
                 (F.col("d_count") + F.coalesce(F.col("v.readings"), F.lit(0))).alias("readings"),
             )
         write_batch(new, table, batch_id, partition_by=["hour_date"])
+        delta.unpersist()
 
     return fresh.writeStream.foreachBatch(handle)
 

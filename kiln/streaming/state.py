@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-FILL_STATE = T.StructType([
-    T.StructField("max_id", T.LongType()),
-    T.StructField("last_slot", T.LongType()),
-])
+FILL_STATE = T.StructType([T.StructField("last_slot", T.LongType())])
 
 FILLED = T.StructType([
     T.StructField("house_id", T.LongType()),
@@ -33,17 +30,6 @@ FILLED = T.StructType([
 
 SCORE_STATE = T.StructType([T.StructField("book", T.StringType())])
 
-NEW_READINGS = T.StructType([
-    T.StructField("reading_id", T.LongType()),
-    T.StructField("house_id", T.LongType()),
-    T.StructField("household_id", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-    T.StructField("value", T.DoubleType()),
-])
-
-ID_STATE = T.StructType([T.StructField("max_id", T.LongType())])
-
-
 def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [c for c in chunks if len(c)]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
@@ -52,31 +38,17 @@ def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
 def drop_replays(readings: DataFrame) -> DataFrame:
     """Streaming readings without replays, also across micro-batches.
 
-    Reading ids grow with arrival, so per household a reading whose id is not
-    above the largest id already seen is a replay; the state is that one id.
+    Every reading id seen is remembered, so readings may arrive in any order.
+    Use the RocksDB state store for long runs: it keeps the ids on disk.
     """
-    def handler(key, chunks, state: GroupState):
-        pdf = _concat(chunks)
-        if pdf.empty:
-            return
-        max_id = state.get[0] if state.exists else -1
-        pdf = pdf.sort_values("reading_id", kind="stable").drop_duplicates("reading_id")
-        new = pdf[pdf["reading_id"] > max_id]
-        if len(pdf):
-            state.update((int(max(max_id, pdf["reading_id"].max())),))
-        if len(new):
-            yield new[["reading_id", "house_id", "household_id", "epoch", "value"]]
-
-    return readings.select("reading_id", "house_id", "household_id", "epoch", "value").groupBy(
-        "house_id", "household_id"
-    ).applyInPandasWithState(handler, NEW_READINGS, ID_STATE, "append", GroupStateTimeout.NoTimeout)
+    return readings.select("reading_id", "house_id", "household_id", "epoch", "value").dropDuplicates(["reading_id"])
 
 
 def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataFrame:
     """Zero-fills a live reading stream per household.
 
-    In arrival (reading id) order: ids already seen are skipped; a reading
-    whose slot lies more than one step past the latest slot seen first
+    Replays are dropped first. In reading id order within a micro-batch, a
+    reading whose slot lies more than one step past the latest slot seen first
     emits ``fill`` rows for the slots in between; late readings (slot not
     after the latest) pass through and add nothing.
     """
@@ -84,11 +56,8 @@ def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataF
         pdf = _concat(chunks)
         if pdf.empty:
             return
-        max_id, last = (state.get[0], state.get[1]) if state.exists else (-1, None)
-        pdf = pdf.sort_values("reading_id", kind="stable").drop_duplicates("reading_id")
-        pdf = pdf[pdf["reading_id"] > max_id]
-        if pdf.empty:
-            return
+        last = state.get[0] if state.exists else None
+        pdf = pdf.sort_values("reading_id", kind="stable")
         epoch = pdf["epoch"].to_numpy(dtype=np.int64)
         value = pdf["value"].fillna(fill).to_numpy(dtype=float)
         slot = epoch - epoch % step
@@ -105,7 +74,7 @@ def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataF
         e = np.concatenate([starts, epoch])[np.argsort(order_key, kind="stable")]
         v = np.concatenate([np.full(len(starts), fill), value])[np.argsort(order_key, kind="stable")]
         f = np.concatenate([np.ones(len(starts), dtype=bool), np.zeros(len(slot), dtype=bool)])[np.argsort(order_key, kind="stable")]
-        state.update((int(pdf["reading_id"].iloc[-1]), int(running[-1])))
+        state.update((int(running[-1]),))
         house, household = key
         yield pd.DataFrame({
             "house_id": np.full(len(e), house, dtype=np.int64),
@@ -113,9 +82,7 @@ def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataF
             "epoch": e, "value": v, "filled": f,
         })
 
-    return readings.select("reading_id", "house_id", "household_id", "epoch", "value").groupBy(
-        "house_id", "household_id"
-    ).applyInPandasWithState(handler, FILLED, FILL_STATE, "append", GroupStateTimeout.NoTimeout)
+    return drop_replays(readings).groupBy("house_id", "household_id").applyInPandasWithState(handler, FILLED, FILL_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def score_stream(
@@ -163,13 +130,11 @@ def score_stream(
         book = json.loads(state.get[0]) if state.exists else {}
         latest = pd.Timestamp(pdf[event_time].max()) if expire_after_s is not None else None
         pdf = pdf[pdf[value].notna()].sort_values(list(arrival), kind="stable")
-        ids = pdf[member[0]].to_numpy(dtype=np.int64)
-        for extra in member[1:]:
-            ids = ids * (1 << 24) + pdf[extra].to_numpy(dtype=np.int64)
+        ids = ["_".join(map(str, m)) for m in zip(*[pdf[c].tolist() for c in member])]
         subs = [json.dumps(t) for t in zip(*[pdf[c].tolist() for c in within])] if within else ["[]"] * len(pdf)
         entries = {}
         alerts, keep = [], []
-        for i, (sub, mid, v) in enumerate(zip(subs, ids.tolist(), pdf[value].tolist())):
+        for i, (sub, mid, v) in enumerate(zip(subs, ids, pdf[value].tolist())):
             e = entries.get(sub)
             if e is None:
                 n, total, squares, seen = book.get(sub, [0, "0", "0", []])

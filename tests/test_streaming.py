@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import messages as M
 from kiln.operators import readings as R
 from kiln.operators import usage as U
+from kiln.sources.topic import publish, read_topic
 from kiln.sources.tables import HOURLY_USAGE, SCHEMAS
 from kiln.streaming import jobs as J
 from kiln.streaming.sinks import run_available, write_batch
@@ -51,6 +52,35 @@ def test_hourly_means_stream_equals_batch(spark, small, tmp_path):
     assert _rows(J.read_hourly_means(spark, table), cols) == _rows(R.hourly_means(readings), cols)
 
 
+def test_readings_that_arrive_out_of_order_are_kept(spark, odd, tmp_path):
+    readings = spark.read.parquet(f"{odd}/readings.parquet").where("house_id > 1")
+    hourly, filled = str(tmp_path / "hourly"), str(tmp_path / "filled")
+    for _ in _deliver(spark, readings, ["value", "reading_id"], 3, str(tmp_path / "in")):
+        arriving = _stream(spark, "readings", str(tmp_path / "in"))
+        run_available(J.start_hourly_means(arriving, hourly), str(tmp_path / "chk-hourly"))
+        run_available(J.start_filled_readings(arriving).option("path", filled), str(tmp_path / "chk-filled"))
+    cols = ["house_id", "household_id", "hour_start", "consumption", "readings"]
+    assert _rows(J.read_hourly_means(spark, hourly), cols) == _rows(R.hourly_means(readings), cols)
+    assert spark.read.parquet(filled).where("not filled").count() == readings.select("reading_id").distinct().count()
+
+
+def test_households_with_large_numbers_stay_apart(spark, tmp_path):
+    rows = "(1L, 16777216L, 1.0D), (2L, 0L, 2.0D) as t(house_id, household_id, consumption)"
+    usage = spark.sql(f"select *, date'2026-01-01' usage_date, 5 usage_hour, timestamp'2026-01-01 06:00:00' loaded_at from values {rows}")
+    out = str(tmp_path / "out")
+    for _ in _deliver(spark, usage, ["house_id"], 1, str(tmp_path / "in")):
+        alerts = J.peer_alert_rows(_stream(spark, "hourly_usage", str(tmp_path / "in")))
+        run_available(alerts.writeStream.format("parquet").option("path", out), str(tmp_path / "chk"))
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_topic_folder_feeds_the_partial_sums(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    publish(spark.createDataFrame([("2026-03-10_10_2_0", 1.5), ("2026-03-10_10_2_0", 2.0)], "k string, v double"), "k", "v", topic)
+    run_available(J.start_message_partials(read_topic(spark, topic), f"{out}/p", f"{out}/q"), str(tmp_path / "chk"))
+    assert _rows(J.read_message_partials(spark, f"{out}/p"), ["hour_key", "reading_sum", "reading_count"]) == [("2026-03-10_10_2_0", 3.5, 2)]
+
+
 def test_filled_stream_equals_batch_for_in_order_input(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/readings.parquet")
     in_order = raw.withColumn("reading_id", F.dense_rank().over(Window.orderBy("epoch", "reading_id")).cast("long"))
