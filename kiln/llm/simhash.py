@@ -114,7 +114,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     found = write_table(docs.sparkSession, near_duplicates(docs, doc_id, text, shingle, max_bits).select("doc_id", "component_id"), "components")
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = docs.join(dropped, doc_id, "left_anti")
+    # Texts are dealt out by id and looked up in a table of dropped ids, at any size; they are never sorted.
+    kept = docs.join(dropped.hint("shuffle_hash"), doc_id, "left_anti")
     repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(doc_id))
     if repeated.isEmpty():
         return kept
