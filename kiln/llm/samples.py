@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,12 +13,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     """
     rank = F.xxhash64(F.col(key).cast("string"))
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"), rank.alias("_rank"))
-    if per_label:
-        place = F.row_number().over(Window.partitionBy("_label").orderBy("_rank", "_key"))
-        chosen = known.withColumn("_place", place).where(F.col("_place") <= rows).drop("_place")
-    else:
-        chosen = known.orderBy("_rank", "_key").limit(rows)
-    chosen = chosen.collect()
+    # One top-k per label: a window over each label would gather all of its keys in one task.
+    groups = [r[0] for r in known.select("_label").distinct().collect()] if per_label else [None]
+    chosen = []
+    for group in groups:
+        own = known if group is None else known.where(F.col("_label") == group)
+        chosen += own.orderBy("_rank", "_key").limit(rows).collect()
     spark = docs.sparkSession
     keys = spark.createDataFrame(chosen, known.schema).dropDuplicates(["_key"])
     found = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(keys), "_key")
