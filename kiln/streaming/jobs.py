@@ -9,14 +9,18 @@ into its current result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from kiln.functions.keys import alert_id, date_hour_start, date_of, hour_of, slot_start
 from kiln.operators import messages as M
-from kiln.streaming.sinks import earlier_batches, write_batch
+from kiln.operators.alerts import delivery_levels, group_totals, peer_levels, running_stray, whole_units
+from kiln.operators.usage import merge_hours
+from kiln.streaming.sinks import earlier_on_dates, write_batch
 from kiln.streaming.state import drop_replays, fill_stream, score_stream
 
 HOUSEHOLD = ["house_id", "household_id"]
@@ -80,13 +84,11 @@ def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
         delta = batch.groupBy(*HOUSEHOLD, slot_start("epoch", 3600).alias("hour_epoch")).agg(
             F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("d_sum"), F.count(F.lit(1)).alias("d_count")
         ).withColumn("hour_date", F.date_from_unix_date(F.floor(F.col("hour_epoch") / 86400).cast("int"))).persist()
-        prev = earlier_batches(spark, table, batch_id)
+        prev = earlier_on_dates(spark, table, batch_id, delta, "hour_date")
         if prev is None:
             new = delta.select(*HOUSEHOLD, "hour_epoch", "hour_date", F.col("d_sum").alias("value_sum"), F.col("d_count").alias("readings"))
         else:
-            touched = prev.join(delta.select("hour_date").distinct(), on="hour_date", how="left_semi").join(
-                delta.select(*HOUSEHOLD, "hour_epoch"), on=[*HOUSEHOLD, "hour_epoch"], how="left_semi"
-            )
+            touched = prev.join(delta.select(*HOUSEHOLD, "hour_epoch"), on=[*HOUSEHOLD, "hour_epoch"], how="left_semi")
             latest = touched.groupBy(*HOUSEHOLD, "hour_epoch").agg(
                 F.max_by(F.struct("value_sum", "readings"), "batch_id").alias("v")
             )
@@ -141,14 +143,11 @@ def start_filled_readings(readings: DataFrame, step: int = 60) -> DataStreamWrit
 def start_usage_merge(usage: DataFrame, table: str) -> DataStreamWriter:
     """Inserts household-hours not yet in the table; existing ones stay unchanged."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(*HOUR_KEY).agg(
-            F.min_by("consumption", "loaded_at").alias("consumption"), F.min("loaded_at").alias("first_loaded_at")
-        )
-        prev = earlier_batches(spark, table, batch_id)
+        first = merge_hours(batch)
+        prev = earlier_on_dates(batch.sparkSession, table, batch_id, batch, "usage_date")
         if prev is not None:
             first = first.join(prev.select(*HOUR_KEY), on=HOUR_KEY, how="left_anti")
-        write_batch(first, table, batch_id)
+        write_batch(first, table, batch_id, partition_by=["usage_date"])
 
     return usage.writeStream.foreachBatch(handle)
 
@@ -168,18 +167,63 @@ def history_alert_rows(usage: DataFrame) -> DataFrame:
     )
 
 
-def peer_alert_rows(usage: DataFrame, expire_after_s: int | None = None, delay: str = "1 minute") -> DataFrame:
-    """Type 2 alerts of an hourly-usage stream: date and hour, in delivery then household order.
+def start_peer_alerts(
+    values: DataFrame, out: str, hour: Sequence[str], date: str, order: Sequence[str], levels: Sequence[Column],
+    expire_after_s: int | None = None,
+) -> DataStreamWriter:
+    """Type 2 alerts: each arriving value against its hour's earlier arrivals plus itself.
 
-    With ``expire_after_s`` a date's state is dropped once deliveries (watermarked on
-    ``loaded_at`` with ``delay``) have moved that far past its last row.
+    ``hour`` names the columns of an hour, ``date`` the day it belongs to. In
+    each micro-batch, household-hours already reported and null consumption
+    are skipped, running sums in arrival ``order`` are taken over the rest
+    (spread by ``levels``), and the totals of earlier batches are added. State
+    is one row of totals per hour, written anew with each batch, so a retried
+    batch starts from the same totals. Alerts already given stand.
+
+    With ``expire_after_s``, a row whose ``loaded_at`` is more than that many
+    seconds past the end of its date is reported as ``expired`` with a null
+    alert and counts for no other row; totals of a date that deliveries have
+    passed by that much are dropped.
     """
-    if expire_after_s is not None:
-        usage = usage.withWatermark("loaded_at", delay)
-    return score_stream(
-        usage, ["usage_date"], ["loaded_at", "house_id", "household_id"], HOUSEHOLD, "consumption", USAGE_ALERT,
-        within=["usage_hour"], expire_after_s=expire_after_s, event_time="loaded_at" if expire_after_s is not None else None,
-    )
+    key = [*HOUSEHOLD, *hour]
+    alerts, totals = f"{out}/alerts", f"{out}/totals"
+    day_end = F.unix_seconds(F.date_add(F.col(date), 1).cast("timestamp"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rest = [c for c in order if c not in key]
+        given = batch.where(F.col("consumption").isNotNull())
+        first = given.groupBy(*key, *([date] if date not in key else [])).agg(F.min(F.struct(*rest, "consumption")).alias("_first"))
+        fresh = first.select("*", "_first.*").drop("_first").withColumn("_x", whole_units("consumption"))
+        known = earlier_on_dates(spark, alerts, batch_id, batch, date)
+        if known is not None:
+            fresh = fresh.join(known.select(*key), on=key, how="left_anti")
+        late = F.lit(False) if expire_after_s is None else F.unix_micros("loaded_at") > (day_end + expire_after_s) * 1_000_000
+        fresh = fresh.withColumn("expired", late).persist()
+        earlier = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}") if batch_id else None
+        scored = running_stray(fresh.where(~F.col("expired")), hour, order, "_x", levels=levels, earlier=earlier)
+        expired = fresh.where("expired").withColumn("alert", F.lit(None).cast("int"))
+        columns = list(dict.fromkeys([*key, date, "consumption", "alert", "expired"]))
+        write_batch(scored.select(columns).unionByName(expired.select(columns)), alerts, batch_id, partition_by=[date])
+        kept = group_totals(fresh.where(~F.col("expired")), hour, "_x", earlier)
+        if expire_after_s is not None:
+            clock = batch.agg(F.unix_seconds(F.max("loaded_at"))).first()[0]
+            kept = kept.where(day_end + expire_after_s >= F.lit(clock).cast("long")) if clock is not None else kept
+        kept.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        fresh.unpersist()
+
+    return values.writeStream.foreachBatch(handle)
+
+
+def start_usage_peer_alerts(usage: DataFrame, out: str, expire_after_s: int | None = None) -> DataStreamWriter:
+    """Type 2 alerts of an hourly-usage stream, in delivery then household order."""
+    return start_peer_alerts(usage, out, ["usage_date", "usage_hour"], "usage_date", ["loaded_at", *HOUSEHOLD],
+                             delivery_levels(), expire_after_s)
+
+
+def read_peer_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert that a peer alert job has given so far."""
+    return spark.read.parquet(f"{out}/alerts").drop("batch_id")
 
 
 def with_alert_id(alerts: DataFrame) -> DataFrame:
@@ -194,9 +238,10 @@ def hourly_history_alert_rows(hourly: DataFrame) -> DataFrame:
     return score_stream(staged, HOUSEHOLD, ["hour_start"], ["_day"], "consumption", HOURLY_ALERT, within=["_hod"])
 
 
-def hourly_peer_alert_rows(hourly: DataFrame) -> DataFrame:
+def start_hourly_peer_alerts(hourly: DataFrame, out: str) -> DataStreamWriter:
     """Type 2 alerts of a stream of hourly means keyed by ``hour_start``."""
-    return score_stream(hourly, ["hour_start"], HOUSEHOLD, HOUSEHOLD, "consumption", HOURLY_ALERT)
+    staged = hourly.withColumn("hour_date", date_of("hour_start"))
+    return start_peer_alerts(staged, out, ["hour_start"], "hour_date", HOUSEHOLD, peer_levels())
 
 
 def usage_hour_start(usage: DataFrame) -> DataFrame:

@@ -94,8 +94,6 @@ def score_stream(
     output: T.StructType,
     scale: int = 1000,
     within: Sequence[str] = (),
-    expire_after_s: int | None = None,
-    event_time: str | None = None,
 ) -> DataFrame:
     """Scores each arriving value against its group's earlier arrivals plus itself.
 
@@ -108,27 +106,17 @@ def score_stream(
 
     State is keyed by ``group`` with one running entry per value of the
     ``within`` columns, so a group of the test is ``group + within``; a
-    coarser state key means fewer handler calls per micro-batch.
-
-    By default state is kept for ever, which keeps late rows exact. For
-    long runs, ``expire_after_s`` drops a key's state once the watermark on
-    ``event_time`` (which the caller must declare) passes the key's last
-    arrival by that many seconds; a row arriving later starts afresh.
+    coarser state key means fewer handler calls per micro-batch. A key must
+    stay small, like one household: its rows are handled together.
     """
-    if expire_after_s is not None and event_time is None:
-        raise ValueError("expire_after_s needs the event_time column the watermark is declared on")
     columns = [f.name for f in output.fields if f.name != "alert"]
     member, within = list(member), list(within)
 
     def handler(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = _concat(chunks)
         if pdf.empty:
             return
         book = json.loads(state.get[0]) if state.exists else {}
-        latest = pd.Timestamp(pdf[event_time].max()) if expire_after_s is not None else None
         pdf = pdf[pdf[value].notna()].sort_values(list(arrival), kind="stable")
         ids = ["_".join(map(str, m)) for m in zip(*[pdf[c].tolist() for c in member])]
         subs = [json.dumps(t) for t in zip(*[pdf[c].tolist() for c in within])] if within else ["[]"] * len(pdf)
@@ -153,13 +141,9 @@ def score_stream(
         for sub, (n, total, squares, seen) in entries.items():
             book[sub] = [n, str(total), str(squares), sorted(seen)]
         state.update((json.dumps(book),))
-        if latest is not None:
-            last_ms = int(latest.timestamp() * 1000)
-            state.setTimeoutTimestamp(max(last_ms + expire_after_s * 1000, state.getCurrentWatermarkMs() + 1))
         if keep:
             out = pdf.iloc[keep][columns].copy()
             out["alert"] = np.array(alerts, dtype=np.int32)
             yield out
 
-    timeout = GroupStateTimeout.NoTimeout if expire_after_s is None else GroupStateTimeout.EventTimeTimeout
-    return rows.groupBy(*group).applyInPandasWithState(handler, output, SCORE_STATE, "append", timeout)
+    return rows.groupBy(*group).applyInPandasWithState(handler, output, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)

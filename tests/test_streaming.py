@@ -69,9 +69,27 @@ def test_households_with_large_numbers_stay_apart(spark, tmp_path):
     usage = spark.sql(f"select *, date'2026-01-01' usage_date, 5 usage_hour, timestamp'2026-01-01 06:00:00' loaded_at from values {rows}")
     out = str(tmp_path / "out")
     for _ in _deliver(spark, usage, ["house_id"], 1, str(tmp_path / "in")):
-        alerts = J.peer_alert_rows(_stream(spark, "hourly_usage", str(tmp_path / "in")))
-        run_available(alerts.writeStream.format("parquet").option("path", out), str(tmp_path / "chk"))
-    assert spark.read.parquet(out).count() == 2
+        run_available(J.start_usage_peer_alerts(_stream(spark, "hourly_usage", str(tmp_path / "in")), out), str(tmp_path / "chk"))
+    assert J.read_peer_alerts(spark, out).count() == 2
+
+
+def test_peer_alerts_over_batches_and_restarts_match_statement(spark, odd, tmp_path):
+    from kiln.plans import streams
+    from oracle import assert_same
+
+    usage = spark.read.parquet(f"{odd}/hourly_usage.parquet")
+    out, expiring = str(tmp_path / "all"), str(tmp_path / "expiring")
+    for _ in _deliver(spark, usage, ["loaded_at", "house_id", "household_id"], 3, str(tmp_path / "in")):
+        arriving = _stream(spark, "hourly_usage", str(tmp_path / "in"))
+        run_available(J.start_usage_peer_alerts(arriving, out), str(tmp_path / "chk-all"))
+        run_available(J.start_usage_peer_alerts(arriving, expiring, 172_800), str(tmp_path / "chk-expiring"))
+    assert_same(J.with_alert_id(J.read_peer_alerts(spark, out)), streams.PEER_ALERT_STREAM_SQL, odd)
+    full = J.read_peer_alerts(spark, out).select(*J.HOUR_KEY, F.col("alert").alias("expected"))
+    kept = J.read_peer_alerts(spark, expiring).join(full, J.HOUR_KEY)
+    assert kept.count() == full.count() and kept.where("expired").count() > 0
+    assert kept.where("expired != (alert is null)").count() == 0
+    last = [p.name for p in sorted((tmp_path / "expiring" / "totals").iterdir())][-1]
+    assert spark.read.parquet(f"{expiring}/totals/{last}").count() < spark.read.parquet(f"{out}/totals/{last}").count()
 
 
 def test_topic_folder_feeds_the_partial_sums(spark, tmp_path):
@@ -137,11 +155,13 @@ def test_alert_streams_equal_batch_for_in_order_delivery(spark, small, tmp_path)
     folder = str(tmp_path / "in")
     for _ in _deliver(spark, in_order, ["loaded_at"], 2, folder):
         pass
-    for rows, batch, name in ((J.history_alert_rows, U.history_alerts, "h"), (J.peer_alert_rows, U.peer_alerts, "p")):
-        out = str(tmp_path / name)
-        run_available(rows(_stream(spark, "hourly_usage", folder)).writeStream.format("parquet").option("path", out), str(tmp_path / f"chk-{name}"))
-        cols = ["house_id", "household_id", "usage_date", "usage_hour", "alert"]
-        assert _rows(spark.read.parquet(out), cols) == _rows(batch(in_order), cols)
+    cols = ["house_id", "household_id", "usage_date", "usage_hour", "alert"]
+    history, peers = str(tmp_path / "h"), str(tmp_path / "p")
+    arriving = _stream(spark, "hourly_usage", folder)
+    run_available(J.history_alert_rows(arriving).writeStream.format("parquet").option("path", history), str(tmp_path / "chk-h"))
+    run_available(J.start_usage_peer_alerts(arriving, peers), str(tmp_path / "chk-p"))
+    assert _rows(spark.read.parquet(history), cols) == _rows(U.history_alerts(in_order), cols)
+    assert _rows(J.read_peer_alerts(spark, peers), cols) == _rows(U.peer_alerts(in_order), cols)
 
 
 def test_filled_stream_matches_arrival_order_statement(spark, data_root):
@@ -184,7 +204,7 @@ def test_hourly_export_reads_back_headerless(spark, data_root, tmp_path):
     assert back.where(F.length("hh1") < 2).count() == 0
 
 
-@pytest.mark.parametrize("expire,expected", [(None, 1), (86400, 0)])
+@pytest.mark.parametrize("expire,expected", [(None, 1), (86400, None)])
 def test_peer_state_expiry_is_opt_in(spark, tmp_path, expire, expected):
     t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     day1, day2 = dt.date(2026, 1, 30), dt.date(2026, 2, 8)
@@ -196,7 +216,6 @@ def test_peer_state_expiry_is_opt_in(spark, tmp_path, expire, expected):
     folder, out, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
     for k, rows in enumerate(parts):
         spark.createDataFrame(rows, HOURLY_USAGE).coalesce(1).write.parquet(f"{folder}/part-{k}")
-        alerts = J.peer_alert_rows(_stream(spark, "hourly_usage", folder), expire_after_s=expire)
-        run_available(alerts.writeStream.outputMode("append").format("parquet").option("path", out), chk)
-    late = spark.read.parquet(out).where((F.col("house_id") == 4)).collect()
+        run_available(J.start_usage_peer_alerts(_stream(spark, "hourly_usage", folder), out, expire), chk)
+    late = J.read_peer_alerts(spark, out).where((F.col("house_id") == 4)).collect()
     assert [r.alert for r in late] == [expected]
