@@ -10,7 +10,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import alert_id, date_hour_start
@@ -158,6 +158,24 @@ def alert_rates(usage: DataFrame, scale: int = 1000) -> DataFrame:
     })
 
 
+def alert_incidents(usage: DataFrame, scale: int = 1000) -> DataFrame:
+    """Runs of consecutive clock hours in which a household was flagged by either alert as specified.
+
+    An hour that is not flagged, missing or without consumption ends a run. Only
+    flagged hours are windowed, per household, so a window is one home's alerts.
+    """
+    u = distinct_hours(usage).withColumn("_x", whole_units("consumption", scale))
+    history = running_stray(u, [*HOUSEHOLD, "usage_hour"], ["usage_date"], "_x", "prior", "high", out="_h")
+    flagged = group_stray(history, ["usage_date", "usage_hour"], "_x", "high", out="_p").where((F.col("_h") == 1) | (F.col("_p") == 1))
+    start = date_hour_start("usage_date", "usage_hour")
+    place = F.row_number().over(Window.partitionBy(*HOUSEHOLD).orderBy("_start"))
+    runs = flagged.withColumn("_start", start).withColumn("_run", F.unix_seconds("_start") / 3600 - place)
+    return runs.groupBy(*HOUSEHOLD, "_run").agg(
+        F.min("_start").alias("first_hour"), F.max("_start").alias("last_hour"), F.count(F.lit(1)).alias("hours"),
+        F.sum("_h").alias("history_hours"), F.sum("_p").alias("peer_hours"), F.max("consumption").alias("peak_consumption"),
+    ).drop("_run")
+
+
 def stream_batch_diff(usage: DataFrame) -> DataFrame:
     """Household-hours whose delivery-order alert differs from the date-order alert."""
     key = HOUR_KEY

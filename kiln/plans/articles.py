@@ -143,20 +143,29 @@ def gazetteer_baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     return X.classification_report(pred, "tag", "predicted")
 
 
-def train_tagger(spark: SparkSession, folder: str, max_iter: int = CRF_ITERATIONS) -> tuple[str, DataFrame]:
-    """Train the CRF on the train sentences and save its weights; return (model folder, featured tokens).
+def tagger_model(spark: SparkSession, folder: str, max_iter: int = CRF_ITERATIONS, featured: DataFrame | None = None) -> str:
+    """Folder of the entity model of this folder's articles, trained on the train sentences only if none is saved.
 
-    A model already saved for the same inputs and settings is reused, so
-    scoring jobs tag with the saved model instead of training again.
+    A model saved for the same inputs and settings is found again, also by a
+    later application, so scoring jobs never repeat the training.
     """
-    featured = write_table(spark, _featured(spark, folder).withColumn("split", Q.sentence_side()), "featured-tokens")
     inputs = [table_path(folder, "annotated_articles"), table_path(folder, "pos_corpus")]
     path = model_folder(spark, "entity-crf", inputs, {"c1": 0.1, "c2": 0.01, "max_iter": max_iter})
     if not is_complete(spark, path):
-        model = C.train_crf(spark, featured.where(F.col("split") == "train"), max_iter=max_iter)
-        model.save(spark, path)
+        tokens = featured or _split_features(spark, folder)
+        C.train_crf(spark, tokens.where(F.col("split") == "train"), max_iter=max_iter).save(spark, path)
         mark_complete(spark, path)
-    return path, featured
+    return path
+
+
+def _split_features(spark: SparkSession, folder: str) -> DataFrame:
+    return write_table(spark, _featured(spark, folder).withColumn("split", Q.sentence_side()), "featured-tokens")
+
+
+def train_tagger(spark: SparkSession, folder: str, max_iter: int = CRF_ITERATIONS) -> tuple[str, DataFrame]:
+    """The entity model's folder and the featured tokens of this folder's articles."""
+    featured = _split_features(spark, folder)
+    return tagger_model(spark, folder, max_iter, featured), featured
 
 
 def entity_tagger_train(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,11 @@ def household_alert_rates(spark: SparkSession, folder: str) -> DataFrame:
     return U.alert_rates(_usage(spark, folder))
 
 
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged hours that follow each other joined into incidents, the list an operator works through."""
+    return U.alert_incidents(_usage(spark, folder))
+
+
 def meter_alerts(readings: DataFrame, scale: int = 1000) -> DataFrame:
     """Hourly means from raw readings with both alert types as first coded.
 
@@ -174,6 +179,18 @@ SELECT house_id, household_id, usage_date, usage_hour, consumption,
 FROM w
 """
 
+ALERT_INCIDENTS_SQL = "WITH h AS (" + HISTORY_ALERTS_SPEC_SQL + "), p AS (" + PEER_ALERTS_SPEC_SQL + """)
+, flagged AS (
+  SELECT house_id, household_id, usage_date::TIMESTAMP + to_hours(usage_hour) AS t, consumption, h.alert AS ha, p.alert AS pa
+  FROM h JOIN p USING (house_id, household_id, usage_date, usage_hour, consumption) WHERE h.alert + p.alert > 0
+), r AS (
+  SELECT *, t - to_hours(row_number() OVER (PARTITION BY house_id, household_id ORDER BY t)::INTEGER) AS run FROM flagged
+)
+SELECT house_id, household_id, min(t) AS first_hour, max(t) AS last_hour, count(*) AS hours, sum(ha)::BIGINT AS history_hours,
+       sum(pa)::BIGINT AS peer_hours, max(consumption) AS peak_consumption
+FROM r GROUP BY house_id, household_id, run
+"""
+
 LATE_HOURLY_ROWS_SQL = _HOURS + """
 , h AS (SELECT *, epoch(usage_date::TIMESTAMP) + usage_hour * 3600 AS hr FROM u)
 SELECT a.house_id, a.household_id, a.usage_date, a.usage_hour, a.loaded_at,

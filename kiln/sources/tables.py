@@ -82,6 +82,11 @@ ANNOTATED_DOCUMENT = T.StructType([
 
 ANNOTATED_ARTICLES = T.StructType([T.StructField("file_name", T.StringType())] + ANNOTATED_DOCUMENT.fields)
 
+INCOMING_REPORTS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 POS_CORPUS = T.StructType([
     T.StructField("sentence_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
@@ -98,6 +103,7 @@ SCHEMAS = {
     "page_labels": PAGE_LABELS,
     "score_requests": SCORE_REQUESTS,
     "annotated_articles": ANNOTATED_ARTICLES,
+    "incoming_reports": INCOMING_REPORTS,
     "pos_corpus": POS_CORPUS,
 }
 

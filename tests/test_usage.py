@@ -24,6 +24,7 @@ ORACLES = [
     ("hourly_usage_merge", usage.HOURLY_USAGE_MERGE_SQL),
     ("alert_stream_batch_diff", usage.ALERT_STREAM_BATCH_DIFF_SQL),
     ("household_alert_rates", usage.HOUSEHOLD_ALERT_RATES_SQL),
+    ("alert_incidents", usage.ALERT_INCIDENTS_SQL),
 ]
 
 
@@ -32,7 +33,7 @@ def test_matches_duckdb(spark, sf, name, sql):
     assert assert_same(getattr(usage, name)(spark, sf), sql, sf) > 0
 
 
-@pytest.mark.parametrize("name,sql", ORACLES[2:6], ids=[o[0] for o in ORACLES[2:6]])
+@pytest.mark.parametrize("name,sql", [*ORACLES[2:6], ORACLES[-1]], ids=[o[0] for o in [*ORACLES[2:6], ORACLES[-1]]])
 def test_matches_duckdb_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(usage, name)(spark, odd), sql, odd)
 
