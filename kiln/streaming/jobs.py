@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kiln.functions.keys import alert_id, date_hour_start, date_of, hour_of, slot_start
 from kiln.operators import messages as M
 from kiln.operators.alerts import delivery_levels, group_totals, peer_levels, running_stray, whole_units
 from kiln.operators.usage import merge_hours
-from kiln.streaming.sinks import earlier_on_dates, write_batch
+from kiln.streaming.sinks import earlier_batches, earlier_on_dates, run_stream, write_batch
 from kiln.streaming.state import drop_replays, fill_stream, score_stream
 
 HOUSEHOLD = ["house_id", "household_id"]
@@ -69,46 +69,49 @@ def read_message_partials(spark: SparkSession, partials: str) -> DataFrame:
 # ------------------------------------------------------- hourly upserts
 
 
-def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
-    """Drops replays across micro-batches and upserts changed household-hours.
+def upsert_hours(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Adds one micro-batch of readings to the totals of the household-hours it touches.
 
-    Each batch reads the latest saved totals of the keys it touches (the
-    table is partitioned by hour date, so only those dates are scanned),
-    adds its own sums and counts, and writes the new totals as its version.
+    The latest saved totals of those hours are read (only their dates), the
+    batch's sums and counts are added, and the result is saved as this batch's
+    version. ``created`` marks hours that had no earlier version.
     """
-    fresh = drop_replays(readings)
+    # Kept, since each further read would run the batch's stateful step again.
+    delta = batch.groupBy(*HOUSEHOLD, slot_start("epoch", 3600).alias("hour_epoch")).agg(
+        F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("d_sum"), F.count(F.lit(1)).alias("d_count")
+    ).withColumn("hour_date", _epoch_date("hour_epoch")).persist()
+    prev = earlier_on_dates(batch.sparkSession, table, batch_id, delta, "hour_date")
+    if prev is None:
+        known = delta.withColumn("v", F.lit(None).cast("struct<value_sum:double,readings:long>"))
+    else:
+        known = delta.join(_latest_hours(prev), on=[*HOUSEHOLD, "hour_epoch"], how="left")
+    new = known.select(
+        *HOUSEHOLD, "hour_epoch", "hour_date",
+        (F.col("d_sum") + F.coalesce(F.col("v.value_sum"), F.lit(0.0))).alias("value_sum"),
+        (F.col("d_count") + F.coalesce(F.col("v.readings"), F.lit(0))).alias("readings"),
+        F.col("v").isNull().alias("created"),
+    )
+    write_batch(new, table, batch_id, partition_by=["hour_date"])
+    delta.unpersist()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Kept, since each further read would run the batch's stateful step again.
-        delta = batch.groupBy(*HOUSEHOLD, slot_start("epoch", 3600).alias("hour_epoch")).agg(
-            F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("d_sum"), F.count(F.lit(1)).alias("d_count")
-        ).withColumn("hour_date", F.date_from_unix_date(F.floor(F.col("hour_epoch") / 86400).cast("int"))).persist()
-        prev = earlier_on_dates(spark, table, batch_id, delta, "hour_date")
-        if prev is None:
-            new = delta.select(*HOUSEHOLD, "hour_epoch", "hour_date", F.col("d_sum").alias("value_sum"), F.col("d_count").alias("readings"))
-        else:
-            touched = prev.join(delta.select(*HOUSEHOLD, "hour_epoch"), on=[*HOUSEHOLD, "hour_epoch"], how="left_semi")
-            latest = touched.groupBy(*HOUSEHOLD, "hour_epoch").agg(
-                F.max_by(F.struct("value_sum", "readings"), "batch_id").alias("v")
-            )
-            new = delta.join(latest, on=[*HOUSEHOLD, "hour_epoch"], how="left").select(
-                *HOUSEHOLD, "hour_epoch", "hour_date",
-                (F.col("d_sum") + F.coalesce(F.col("v.value_sum"), F.lit(0.0))).alias("value_sum"),
-                (F.col("d_count") + F.coalesce(F.col("v.readings"), F.lit(0))).alias("readings"),
-            )
-        write_batch(new, table, batch_id, partition_by=["hour_date"])
-        delta.unpersist()
-
-    return fresh.writeStream.foreachBatch(handle)
+
+def _epoch_date(epoch: str | Column) -> Column:
+    return F.date_from_unix_date(F.floor((F.col(epoch) if isinstance(epoch, str) else epoch) / 86400).cast("int"))
+
+
+def _latest_hours(versions: DataFrame) -> DataFrame:
+    """The newest totals ``v`` of each household-hour."""
+    return versions.groupBy(*HOUSEHOLD, "hour_epoch").agg(F.max_by(F.struct("value_sum", "readings"), "batch_id").alias("v"))
+
+
+def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
+    """Drops replays across micro-batches and keeps the means of household-hours up to date."""
+    return drop_replays(readings).writeStream.foreachBatch(lambda batch, batch_id: upsert_hours(batch, table, batch_id))
 
 
 def read_hourly_means(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly means: the latest version of each household-hour."""
-    latest = spark.read.parquet(table).groupBy(*HOUSEHOLD, "hour_epoch").agg(
-        F.max_by(F.struct("value_sum", "readings"), "batch_id").alias("v")
-    )
-    return latest.select(
+    return _latest_hours(spark.read.parquet(table)).select(
         *HOUSEHOLD, F.timestamp_seconds("hour_epoch").alias("hour_start"),
         (F.col("v.value_sum") / F.col("v.readings")).alias("consumption"), F.col("v.readings").cast("long").alias("readings"),
     )
@@ -244,5 +247,93 @@ def start_hourly_peer_alerts(hourly: DataFrame, out: str) -> DataStreamWriter:
     return start_peer_alerts(staged, out, ["hour_start"], "hour_date", HOUSEHOLD, peer_levels())
 
 
+# ------------------------------------------------- readings to alerts, live
+
+
+def start_closing_hours(readings: DataFrame, root: str, lateness_s: int = 7200) -> DataStreamWriter:
+    """Keeps hourly means current and passes each household-hour on once, when it closes.
+
+    An hour closes once readings of an hour that starts ``lateness_s`` or more
+    after its end have come. A household-hour first seen later is passed on at
+    once; later readings of a closed hour still update ``root/hourly``, while
+    alerts already given stand. ``root/closed`` keeps, per micro-batch, the
+    latest hour closed.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert_hours(batch, f"{root}/hourly", batch_id)
+        before = spark.read.parquet(f"{root}/closed/batch_id={batch_id - 1}").first()[0] if batch_id else None
+        hours = earlier_batches(spark, f"{root}/hourly", batch_id + 1)
+        until = before
+        if hours is not None:
+            latest = hours.where(F.col("batch_id") == batch_id).agg(F.max("hour_epoch")).first()[0]
+            until = max((t for t in (before, latest and latest - lateness_s - 3600) if t is not None), default=None)
+            _pass_on(hours, before, until, f"{root}/feed/{batch_id}", batch_id)
+        _save_closed(spark, root, batch_id, until)
+
+    return drop_replays(readings).writeStream.foreachBatch(handle)
+
+
+def _pass_on(hours: DataFrame, before: int | None, until: int | None, path: str, batch_id: int | None = None) -> None:
+    """Writes the hours after ``before`` up to ``until``, and earlier ones that ``batch_id`` created."""
+    if until is None:
+        return
+    closing = (F.col("hour_epoch") <= until) & (F.col("hour_date") <= _epoch_date(F.lit(until)))
+    if before is not None:
+        closing = closing & (F.col("hour_epoch") > before) & (F.col("hour_date") >= _epoch_date(F.lit(before)))
+    rows = _latest_hours(hours.where(closing))
+    if before is not None and batch_id is not None:
+        late = hours.where((F.col("batch_id") == batch_id) & F.col("created") & (F.col("hour_epoch") <= before))
+        rows = rows.unionByName(_latest_hours(late))
+    rows.select(
+        *HOUSEHOLD, F.timestamp_seconds("hour_epoch").alias("hour_start"), (F.col("v.value_sum") / F.col("v.readings")).alias("consumption")
+    ).write.mode("overwrite").parquet(path)
+
+
+def _save_closed(spark: SparkSession, root: str, batch_id: int, until: int | None) -> None:
+    spark.range(1).select(F.lit(until).cast("long").alias("until")).write.mode("overwrite").parquet(f"{root}/closed/batch_id={batch_id}")
+
+
+def close_remaining_hours(spark: SparkSession, root: str) -> None:
+    """Passes on the hours still open, when no more readings are to come, as after a backfill."""
+    last = spark.read.parquet(f"{root}/closed").orderBy(F.desc("batch_id")).first()
+    hours = earlier_batches(spark, f"{root}/hourly", last.batch_id + 1) if last else None
+    latest = hours.agg(F.max("hour_epoch")).first()[0] if hours is not None else None
+    if latest is not None and (last.until is None or latest > last.until):
+        _pass_on(hours, last.until, latest, f"{root}/feed/rest-{last.batch_id}")
+        _save_closed(spark, root, last.batch_id, latest)
+
+
+def closed_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Stream of the household-hours that :func:`start_closing_hours` passes on."""
+    schema = T.StructType([f for f in HOURLY_ALERT.fields if f.name != "alert"])
+    # An empty first part lets the stream start before any hour has closed.
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/feed/start")
+    return spark.readStream.schema(schema).parquet(f"{root}/feed/*")
+
+
+def meter_alert_writers(readings: DataFrame, root: str, lateness_s: int = 7200) -> dict[str, DataStreamWriter]:
+    """The writers of the whole chain by name: closing hours, then history and peer alerts on them."""
+    hourly = closed_hours(readings.sparkSession, root)
+    return {
+        "hours": start_closing_hours(readings, root, lateness_s),
+        "history": hourly_history_alert_rows(hourly).writeStream.format("parquet").option("path", f"{root}/history"),
+        "peers": start_hourly_peer_alerts(hourly, f"{root}/peers"),
+    }
+
+
+def start_meter_alerts(readings: DataFrame, root: str, every: str = "1 minute", lateness_s: int = 7200) -> list[StreamingQuery]:
+    """Starts the chain live, each part with a micro-batch ``every`` so often, until the returned queries are stopped."""
+    writers = meter_alert_writers(readings, root, lateness_s)
+    return [run_stream(writer, f"{root}/checkpoints/{name}", every) for name, writer in writers.items()]
+
+
+def read_meter_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each scored household-hour with both alerts."""
+    key = [*HOUSEHOLD, "hour_start"]
+    history = spark.read.parquet(f"{root}/history").select(*key, "consumption", F.col("alert").alias("history_alert"))
+    return history.join(read_peer_alerts(spark, f"{root}/peers").select(*key, F.col("alert").alias("peer_alert")), on=key)
+
+
 def usage_hour_start(usage: DataFrame) -> DataFrame:
     return usage.withColumn("hour_start", date_hour_start("usage_date", "usage_hour"))

@@ -92,6 +92,37 @@ def test_peer_alerts_over_batches_and_restarts_match_statement(spark, odd, tmp_p
     assert spark.read.parquet(f"{expiring}/totals/{last}").count() < spark.read.parquet(f"{out}/totals/{last}").count()
 
 
+def test_meter_chain_scores_every_hour_once(spark, odd, tmp_path):
+    readings = spark.read.parquet(f"{odd}/readings.parquet")
+    root = str(tmp_path / "chain")
+    for k in _deliver(spark, readings, ["received_at", "reading_id"], 3, str(tmp_path / "in")):
+        writers = J.meter_alert_writers(_stream(spark, "readings", str(tmp_path / "in")), root)
+        run_available(writers["hours"], f"{root}/checkpoints/hours")
+        if k == 3:
+            J.close_remaining_hours(spark, root)
+        for name in ("history", "peers"):
+            run_available(writers[name], f"{root}/checkpoints/{name}")
+    key = ["house_id", "household_id", "hour_start"]
+    means = R.hourly_means(readings)
+    assert _rows(J.read_meter_alerts(spark, root), key) == _rows(means, key)
+    cols = [*key, "consumption", "readings"]
+    assert _rows(J.read_hourly_means(spark, f"{root}/hourly"), cols) == _rows(means, cols)
+
+
+def test_meter_chain_runs_live(spark, small, tmp_path):
+    readings = spark.read.parquet(f"{small}/readings.parquet")
+    for _ in _deliver(spark, readings, ["reading_id"], 1, str(tmp_path / "in")):
+        running = J.start_meter_alerts(_stream(spark, "readings", str(tmp_path / "in")), str(tmp_path / "chain"), every="1 second")
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    hours = R.hourly_means(readings).count()
+    assert hours * 0.8 < J.read_meter_alerts(spark, str(tmp_path / "chain")).count() < hours
+
+
 def test_topic_folder_feeds_the_partial_sums(spark, tmp_path):
     topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
     publish(spark.createDataFrame([("2026-03-10_10_2_0", 1.5), ("2026-03-10_10_2_0", 2.0)], "k string, v double"), "k", "v", topic)
