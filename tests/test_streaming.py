@@ -92,6 +92,13 @@ def test_peer_alerts_over_batches_and_restarts_match_statement(spark, odd, tmp_p
     assert spark.read.parquet(f"{expiring}/totals/{last}").count() < spark.read.parquet(f"{out}/totals/{last}").count()
 
 
+def test_expiring_peer_alerts_match_statement(spark, odd):
+    from kiln.plans import streams
+    from oracle import assert_same
+
+    assert assert_same(streams.peer_alert_stream_expiry(spark, odd), streams.PEER_ALERT_STREAM_EXPIRY_SQL, odd) > 0
+
+
 def test_meter_chain_scores_every_hour_once(spark, odd, tmp_path):
     readings = spark.read.parquet(f"{odd}/readings.parquet")
     root = str(tmp_path / "chain")
