@@ -43,10 +43,15 @@ def sentence_id(token_id: str | Column) -> Column:
     return F.regexp_replace(t, r"-t[0-9]+$", "")
 
 
-def article_tokens(articles: DataFrame) -> DataFrame:
-    """One row per token with file, sentence and position keys and its offsets."""
-    sents = articles.select("file_name", F.posexplode("sentences").alias("sent_idx", "s"))
-    toks = sents.select("file_name", "sent_idx", F.posexplode("s.tokens").alias("token_pos", "t"))
+def article_tokens(articles: DataFrame, *more: str) -> DataFrame:
+    """One row per token with file, sentence and position keys and its offsets.
+
+    ``more`` names further columns of ``articles`` to repeat for every token.
+    Tokens that ``label_tokens`` has labelled also bring their ``tag``.
+    """
+    labelled = "tag" in articles.schema["sentences"].dataType.elementType["tokens"].dataType.elementType.names
+    sents = articles.select("file_name", *more, F.posexplode("sentences").alias("sent_idx", "s"))
+    toks = sents.select("file_name", *more, "sent_idx", F.posexplode("s.tokens").alias("token_pos", "t"))
     return toks.select(
         "file_name",
         doc_id_from_path("file_name").alias("doc_id"),
@@ -58,6 +63,8 @@ def article_tokens(articles: DataFrame) -> DataFrame:
         F.col("t.end").alias("token_end"),
         F.col("t.text").alias("word"),
         F.col("t.whiteSpace").alias("white_space"),
+        *([F.col("t.tag")] if labelled else []),
+        *more,
     )
 
 
@@ -95,12 +102,26 @@ def covering_pairs(tokens: DataFrame, mentions: DataFrame, bucket: int = 256) ->
     return pairs.select(*TOKEN_KEY, "mention_pos", F.col("_mention_tag").alias("tag"))
 
 
-def aligned_tokens(tokens: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Tokens with the label of the latest covering mention, or ``O``."""
-    best = covering_pairs(tokens, mentions).groupBy(*TOKEN_KEY).agg(F.max_by("tag", "mention_pos").alias("_tag"))
-    return tokens.join(best, on=TOKEN_KEY, how="left").withColumn(
-        "tag", F.coalesce(F.col("_tag"), F.lit(OUTSIDE))
-    ).drop("_tag")
+def label_tokens(articles: DataFrame, prefix: str = "I-") -> DataFrame:
+    """``articles`` with a ``tag`` in every token: the label of the latest mention covering its end, or ``O``.
+
+    Tokens and mentions lie in the same row, so nothing is joined or shuffled.
+    Each sentence first picks the mentions that reach into it, and its tokens
+    look only at those.
+    """
+    bounds = F.transform("sentences", lambda s: F.struct(
+        s["tokens"].alias("tokens"), F.array_min(s["tokens"]["end"]).alias("first"), F.array_max(s["tokens"]["end"]).alias("last")))
+    near = lambda s: F.filter("mentions", lambda m: m["type"].isNotNull() & (m["begin"] < s["last"]) & (m["end"] >= s["first"]))
+    picked = F.transform(bounds, lambda s: F.struct(s["tokens"].alias("tokens"), near(s).alias("near")))
+
+    def tag(t: Column, mentions: Column) -> Column:
+        covering = F.filter(mentions, lambda m: (m["begin"] < t["end"]) & (t["end"] <= m["end"]))
+        return F.coalesce(F.concat(F.lit(prefix), F.try_element_at(covering, F.lit(-1))["type"]), F.lit(OUTSIDE))
+
+    labelled = F.transform(picked, lambda s: F.struct(
+        F.transform(s["tokens"], lambda t: F.struct(
+            *[t[name].alias(name) for name in ("begin", "end", "id", "text", "whiteSpace")], tag(t, s["near"]).alias("tag"))).alias("tokens")))
+    return articles.withColumn("sentences", labelled)
 
 
 def unaligned_mentions(tokens: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -112,25 +133,20 @@ def unaligned_mentions(tokens: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def cut_at_marker(tokens: DataFrame, marker: str = MARKER) -> DataFrame:
-    """Per article, drops the first token whose upper-cased word is ``marker`` and all tokens after it.
+def tokens_before_marker(articles: DataFrame, marker: str = MARKER) -> DataFrame:
+    """Tokens of each article up to the first whose upper-cased word is ``marker``, which is dropped as well.
 
-    The cut offset is one aggregate row per article; articles without the
-    marker keep every token.
+    Articles without the marker keep every token.
     """
-    hit = F.upper(F.col("word")) == marker
-    cuts = tokens.where(hit).groupBy("file_name").agg(
-        F.min_by("token_end", F.struct("sent_idx", "token_pos")).alias("_cut")
-    )
-    joined = tokens.join(cuts, on="file_name", how="left")
-    return joined.where(F.col("_cut").isNull() | (F.col("token_end") < F.col("_cut"))).drop("_cut")
+    hits = F.transform("sentences", lambda s: F.filter(s["tokens"], lambda t: F.upper(t["text"]) == marker))
+    first = F.get(F.get(F.filter(hits, lambda h: F.size(h) > 0), F.lit(0)), F.lit(0))
+    tokens = article_tokens(articles.withColumn("_cut", first["end"]), "_cut")
+    return tokens.where(F.col("_cut").isNull() | (F.col("token_end") < F.col("_cut"))).drop("_cut")
 
 
 def build_tokens(articles: DataFrame) -> DataFrame:
     """Labelled, cut token table of the articles."""
-    toks = article_tokens(articles)
-    aligned = aligned_tokens(toks, article_mentions(articles))
-    return cut_at_marker(aligned).select(
+    return tokens_before_marker(label_tokens(articles)).select(
         "file_name", "doc_id", "sent_idx", "token_pos", "token_id", "token_begin", "token_end", "word",
         "white_space", "tag",
     )

@@ -49,8 +49,7 @@ def article_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens labelled by the latest mention covering their end offset."""
-    a = _articles(spark, folder)
-    return S.aligned_tokens(S.article_tokens(a), S.article_mentions(a)).select(
+    return S.article_tokens(S.label_tokens(_articles(spark, folder))).select(
         "file_name", "doc_id", "sent_idx", "token_pos", "word", "tag"
     )
 

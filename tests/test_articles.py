@@ -10,7 +10,7 @@ from kiln.operators import sequence as Q
 from kiln.operators import spans as S
 from kiln.plans import articles
 from kiln.sources.files import read_documents
-from kiln.sources.tables import ANNOTATED_DOCUMENT
+from kiln.sources.tables import ANNOTATED_DOCUMENT, read_table
 from oracle import assert_same
 
 # A made-up case report: two sentences, overlapping mentions in file order, then references.
@@ -56,8 +56,7 @@ def test_reads_one_document_per_file(documents):
 
 
 def test_alignment_cut_and_repair(documents):
-    tokens = S.article_tokens(documents)
-    aligned = {(r.file_name, r.sent_idx, r.token_pos): r.tag for r in S.aligned_tokens(tokens, S.article_mentions(documents)).collect()}
+    aligned = {(r.file_name, r.sent_idx, r.token_pos): r.tag for r in S.article_tokens(S.label_tokens(documents)).collect()}
     assert [aligned[("case-17.json", 0, i)] for i in range(8)] == [
         "I-RaceOfPatient", "I-AgeGroupOfPatient", "O", "O", "O",
         "I-ReportedIndication", "I-ReportedIndication", "I-ReportedIndication",
@@ -73,6 +72,28 @@ def test_alignment_cut_and_repair(documents):
     assert doc_ids == {"case-17.json": "17", "batch-02-case-9.json": "9"}
 
 
+def test_builds_labelled_tokens_in_one_scan_without_exchange(spark, sf, capsys):
+    S.repair_labels(S.build_tokens(read_table(spark, sf, "annotated_articles"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_labels_tokens_with_missing_parts(spark):
+    # Made-up articles: no mentions, a mention without a type, a sentence without tokens, a missing token, a marker without an end.
+    token = lambda b, e, w: (b, e, "t", w, True)
+    rows = [
+        ("a", [([token(0, 2, "ab")],)], None),
+        ("b", [(None,), ([None, token(3, 5, "cd"), token(6, 9, None)],)], [(0, 9, "X"), (3, 5, None)]),
+        ("c", [([token(0, 2, "ef"), token(3, None, "references"), token(4, 6, "gh")],)], [(0, 6, "Y")]),
+        ("d", [], []),
+    ]
+    schema = ("file_name string, sentences array<struct<tokens array<struct<begin int, end int, id string, text string, whiteSpace boolean>>>>, "
+              "mentions array<struct<begin int, end int, type string>>")
+    got = sorted((r.file_name, r.sent_idx, r.token_pos, r.tag) for r in S.build_tokens(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("a", 0, 0, "O"), ("b", 1, 0, "O"), ("b", 1, 1, "I-X"), ("b", 1, 2, "I-X"),
+                   ("c", 0, 0, "I-Y"), ("c", 0, 1, "O"), ("c", 0, 2, "I-Y")]
+
+
 def test_features_of_first_token(spark):
     tagged = spark.createDataFrame(
         [("f", 0, 0, "Asian", "JJ"), ("f", 0, 1, "man", "NN"), ("g", 0, 0, "Solo", "NN")],
