@@ -16,6 +16,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-tests-"))
+    # Models saved by earlier runs would hide faults in training.
+    session.conf.set("spark.kiln.models.dir", tempfile.mkdtemp(prefix="kiln-tests-models-"))
     yield session
     session.stop()
 
