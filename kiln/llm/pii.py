@@ -40,7 +40,7 @@ SYLLABLES = {
 NAME = r"\p{Lu}[\p{L}'-]+"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<=[\"'])(?<=(?:token|secret|password|passwd|api_key|apikey)\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{6,}+",
+    "secret": r"(?<=[\"'])(?<=(?i:token|secret|password|passwd|api_key|apikey)[\"']?\s{0,2}[=:]\s{0,2}[\"'])[^\"'\s]{6,}+",
     "key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{4}(?![\d-])",
@@ -86,11 +86,11 @@ def _number(digest: Column, at: Column | int) -> Column:
 
 
 def _in_shape(text: Column, digest: Column, span: Column) -> Column:
-    """``text`` with every digit and letter drawn anew: digits stay digits and case stays; lower-case letters are among the first ``span``."""
+    """``text`` with every digit and letter drawn anew: digits stay digits and case stays; letters are among the first ``span``."""
 
     def draw(c: Column, i: Column) -> Column:
         n = _number(digest, i)
-        return (F.when(c.rlike("[0-9]"), (n % 10).cast("string")).when(c.rlike("[A-Z]"), F.char(n % 26 + 65))
+        return (F.when(c.rlike("[0-9]"), (n % 10).cast("string")).when(c.rlike("[A-Z]"), F.char(n % span + 65))
                 .when(c.rlike(r"\p{L}"), F.char(n % span + 97)).otherwise(c))
 
     return F.array_join(F.transform(F.split(text, ""), draw), "")
@@ -131,7 +131,7 @@ def surrogate(kind: Column, known: Column, attempt: Column, secret: str) -> Colu
     word = lambda at: F.when(kind == "name", keyed(F.lit("name"), F.element_at(F.split(F.substr(known, F.lit(3)), " "), at), again))
     bound = F.struct(
         kind.alias("kind"), known.alias("known"), attempt.alias("attempt"), keyed(kind, known, attempt.cast("string")).alias("digest"),
-        F.when(known.rlike("^[0-9a-f]+$"), 6).otherwise(26).alias("span"), word(-1).alias("family"), word(1).alias("given"))
+        F.when(known.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26).alias("span"), word(-1).alias("family"), word(1).alias("given"))
     letters = lambda hex_: F.translate(hex_, "0123456789abcdef", "bcdfghjklmnprstv")
 
     def draw(e: Column) -> Column:
