@@ -48,8 +48,8 @@ PATTERNS = {
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "name": rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})\.? {NAME}(?: {NAME})?",
 }
-# Entities start where a word may; this is tried first, since it rules out most places at little cost.
-_ENTITY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
+# Entities start after anything but a letter a-z, numbers also after one. This is tried first: it rules out most places at little cost.
+_ENTITY = rf"(?>(?<![A-Za-z])|(?=[\d+(]))(?:{'|'.join(PATTERNS.values())})"
 TITLE = rf"^(?:{TITLES['m']}|{TITLES['f']})\.? "
 
 
