@@ -89,6 +89,18 @@ def components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``print``, ``root`` (the component's smallest fingerprint) and ``component_id`` of every row."""
+    spark = docs.sparkSession
+    prints = write_table(spark, docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")), "fingerprints")
+    heads = prints.groupBy("print").agg(F.min("doc_id").alias("head"))
+    roots = components(fingerprint_links(heads.select("print"), max_bits)).withColumnRenamed("node", "print")
+    heads = heads.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    least = heads.groupBy("root").agg(F.min("head").alias("component_id"))
+    of_print = heads.join(least, "root").select("print", "root", "component_id")
+    return prints.join(of_print, "print").select("doc_id", "print", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
@@ -96,28 +108,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     own; ids that are null are never chosen. Texts without words (null, empty
     or only white space) have fingerprint 0 and link like any other. Repeated rows are returned as often as they come.
     """
-    spark = docs.sparkSession
-    prints = write_table(spark, docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")), "fingerprints")
-    heads = prints.groupBy("print").agg(F.min("doc_id").alias("head"))
-    roots = components(fingerprint_links(heads.select("print"), max_bits)).withColumnRenamed("node", "print")
-    heads = heads.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    least = heads.groupBy("root").agg(F.min("head").alias("component_id"))
-    of_print = heads.join(least, "root").select("print", "component_id")
-    return prints.join(of_print, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    found = _grouped(docs, doc_id, text, shingle, max_bits)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id.
+    """``docs`` with one row of each component: the one with the smallest id.
 
-    Rows that share an id count as one document and leave one row. Rows without
-    an id can't be told apart and stay.
+    An id may stand on different texts; each row is then judged by its own
+    text. Rows without an id can't be told apart and stay.
     """
-    found = write_table(docs.sparkSession, near_duplicates(docs, doc_id, text, shingle, max_bits).select("doc_id", "component_id"), "components")
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
+    found = write_table(docs.sparkSession, _grouped(docs, doc_id, text, shingle, max_bits), "components")
+    first = F.col("doc_id") == F.col("component_id")
+    ids = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(doc_id)).agg(F.count("*").alias("_rows"), F.max(first).alias("_first"))
+    dropped = ids.where("NOT _first").select(doc_id)
     # Texts are dealt out by id and looked up in a table of dropped ids, at any size; they are never sorted.
     kept = docs.join(dropped.hint("shuffle_hash"), doc_id, "left_anti")
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(doc_id))
+    repeated = ids.where("_first AND _rows > 1").select(doc_id)
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])
+    # These ids don't tell which of their rows stay; id and fingerprint together do.
+    chosen = found.where(first).groupBy("root", F.col("doc_id").alias(doc_id)).agg(F.min("print").alias("_print")).select(doc_id, "_print")
+    rows = kept.join(repeated, doc_id, "left_semi").withColumn("_print", fingerprint(F.col(text), shingle))
+    once = rows.join(chosen, [doc_id, "_print"], "left_semi").dropDuplicates([doc_id, "_print"]).drop("_print")
     return kept.join(repeated, doc_id, "left_anti").unionByName(once)
