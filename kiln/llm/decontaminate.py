@@ -32,7 +32,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str, text: str, window: int) -> DataFrame:
-    """Distinct ``window`` (its words, space-joined) and ``item`` rows; items without words or id have none."""
+    """Distinct ``window`` (its words, space-joined) and ``item`` rows; items without words have none, and ``item`` is null for those without an id."""
 
     @F.arrow_udf("array<string>")
     def windows(texts: pa.Array) -> pa.Array:
@@ -42,8 +42,7 @@ def benchmark_windows(benchmark: DataFrame, item_id: str, text: str, window: int
             cut.append([b" ".join(words[i : i + window]).decode() for i in starts])
         return pa.array(cut, pa.list_(pa.string()))
 
-    items = benchmark.where(F.col(item_id).isNotNull())
-    return items.select(F.explode(windows(F.col(text))).alias("window"), F.col(item_id).cast("string").alias("item")).distinct()
+    return benchmark.select(F.explode(windows(F.col(text))).alias("window"), F.col(item_id).cast("string").alias("item")).distinct()
 
 
 def word_counts(docs: DataFrame, text: str, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
@@ -83,7 +82,7 @@ class WindowIndex:
             for offset, length in self.shapes[word] if 0 <= at - offset <= len(words) - length
         }
         for start, length in sorted(starts):
-            if found := self.items.get(b" ".join(words[start : start + length])):
+            if (found := self.items.get(b" ".join(words[start : start + length]))) is not None:
                 items.update(found)
                 if spans and start <= spans[-1][1] + 1:
                     spans[-1] = (spans[-1][0], max(spans[-1][1], start + length - 1))
@@ -111,7 +110,7 @@ def find_benchmark(
     """``docs`` with ``n_words``, ``n_hit`` (words inside any occurrence of a window) and ``items``.
 
     ``items`` holds the ids, as strings in order, of the benchmark items with a
-    window in the text. A null or empty text has no words. Columns of these names are replaced.
+    window in the text; items without an id count for ``n_hit`` alone. A null or empty text has no words. Columns of these names are replaced.
     """
     spark = docs.sparkSession
     windows = write_table(spark, benchmark_windows(benchmark, item_id, item_text, window), "benchmark-windows")
@@ -122,7 +121,7 @@ def find_benchmark(
             found = write_table(spark, found, "benchmark-hits")
         held = defaultdict(list)
         for r in windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(blocks)) == block).collect():
-            held[r["window"].encode()].append(r["item"])
+            held[r["window"].encode()].extend([] if r["item"] is None else [r["item"]])
         vocabulary = frozenset(word for key in held for word in key.split(b" "))
         counts = word_counts(docs, text, vocabulary) if vocabulary else {}
         columns.append(f"_hits_{block}")
