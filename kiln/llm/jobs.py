@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import bpe, chat, decontaminate, language, neighbours, pii, quality, samples, shards, simhash, url_filter
+from kiln.llm import (
+    bpe, chat, decontaminate, infill, language, neighbours, pii, quality, resample, samples, shards, simhash, token_counts, url_filter,
+)
 
 SHARDS = 24
 #: Documents of each label that the quality model is fitted on.
@@ -20,6 +22,8 @@ QUALITY_SAMPLE = 2000
 #: Documents of each language that the language model is fitted on.
 LANGUAGE_SAMPLE = 500
 KEEP_SCORE = 0.3
+#: Tokens that a training sequence can hold.
+TOKEN_LIMIT = 2048
 #: Keys the surrogates of personal data; set KILN_SURROGATE_KEY to keep them unpredictable.
 SURROGATE_KEY = os.environ.get("KILN_SURROGATE_KEY", "kiln")
 URL_RULES = [
@@ -121,3 +125,25 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for the personal data and secrets in its text."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return pii.replace_entities(docs, SURROGATE_KEY, count="n_replaced")
+
+
+def infill_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearranges half of the documents for fill-in-middle training; returns digests of the result and of the text restored from it."""
+    docs = infill.infill_texts(_read(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("infill"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts every document's tokens by the lower-case word vocabulary, and marks documents above the limit of a sequence."""
+    count = token_counts.token_counter(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = F.coalesce("text", F.lit(""))
+    counted = _read(spark, folder, "documents").select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count(text).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws the tenth of the documents whose words are most like the benchmark's, by weight and chance."""
+    tables = (_read(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample.resample(*tables, percent=10, longest=1, seed=2024)
