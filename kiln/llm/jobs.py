@@ -8,6 +8,7 @@ is long (token ids, formatted chats), a job returns digests of it beside counts.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ LANGUAGE_SAMPLE = 500
 KEEP_SCORE = 0.3
 #: Tokens that a training sequence can hold.
 TOKEN_LIMIT = 2048
-#: Keys the surrogates of personal data; set KILN_SURROGATE_KEY to keep them unpredictable.
-SURROGATE_KEY = os.environ.get("KILN_SURROGATE_KEY", "kiln")
+#: Keys the surrogates of personal data. Set KILN_SURROGATE_KEY to a secret to get the same ones in every run; without it each run draws its own.
+SURROGATE_KEY = os.environ.get("KILN_SURROGATE_KEY") or secrets.token_hex(32)
 URL_RULES = [
     url_filter.Rule("net/", "block"),
     url_filter.Rule("example.net/en/", "allow"),

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 #: Texts are compressed in pieces of this many bytes, so that the dictionary matters throughout a long text.
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 256 << 10
-#: Most pieces of one text that go into a dictionary, spread over the text.
-PIECES_OF_ONE = 64
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -37,10 +35,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    samples = []
-    for text in texts:
-        pieces = _pieces(text)
-        samples += pieces[:: max(1, len(pieces) // PIECES_OF_ONE)]
+    samples = [piece for text in texts for piece in _pieces(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=3).as_bytes()
     except zstandard.ZstdError:  # too few texts to train on: they are the dictionary themselves
