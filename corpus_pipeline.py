@@ -4,6 +4,11 @@ Each stage takes the documents that the stage before it kept and returns
 documents with the same columns; the last adds their tokens. ``run`` writes each
 stage's result to the shared folder before the next reads it, so a lost executor
 costs one stage at most.
+
+Documents need a ``doc_id`` and a ``text``; all their other columns, whatever
+their names, pass through unchanged. Null and empty texts are judged and kept or
+dropped like any other, and a null stays null until its tokens are counted (none).
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,21 +21,20 @@ from kiln.sources.files import write_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose quality score is below 0.3."""
-    score = jobs.quality_model(spark, docs, folder).score(F.col("text"))
-    return docs.withColumn("_score", score).where(F.col("_score") >= jobs.KEEP_SCORE).drop("_score")
+    """Drops documents whose quality score is below 0.3. All empty texts score alike; repeated rows share their fate."""
+    return docs.where(jobs.quality_model(spark, docs, folder).score(F.col("text")) >= jobs.KEEP_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates; texts without words are one such group."""
     return simhash.drop_near_duplicates(docs, shingle=3, max_bits=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents with one word in twenty or more from benchmark passages."""
+    """Drops documents with one word in twenty or more from benchmark passages; texts without words stay."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_benchmark(docs, benchmark)
-    return found.where(~decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(*docs.columns)
+    found = decontaminate.find_benchmark(docs.select("text", F.struct("*").alias("_document")), benchmark)
+    return found.where(~decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("_document.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +43,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the token ids of each text, with the offsets that decoding needs."""
+    """Adds ``n_tokens``, ``token_ids`` and ``token_ends`` of each text; the documents' own columns of these names give way."""
     return bpe.encode_texts(docs, jobs.ranks_path())
 
 
