@@ -20,8 +20,9 @@ from kiln.functions.keys import alert_id, date_hour_start, date_of, hour_of, slo
 from kiln.operators import messages as M
 from kiln.operators.alerts import delivery_levels, group_totals, peer_levels, running_stray, whole_units
 from kiln.operators.usage import merge_hours
-from kiln.streaming.sinks import earlier_batches, earlier_on_dates, run_stream, write_batch
+from kiln.streaming.sinks import run_stream
 from kiln.streaming.state import drop_replays, fill_stream, score_stream
+from kiln.streaming.tables import StreamTable, newest
 
 HOUSEHOLD = ["house_id", "household_id"]
 HOUR_KEY = ["house_id", "household_id", "usage_date", "usage_hour"]
@@ -50,9 +51,9 @@ HOURLY_ALERT = T.StructType([
 def start_message_partials(messages: DataFrame, partials: str, quarantine: str, every: str | None = None) -> DataStreamWriter:
     """Per micro-batch: quarantine bad payloads and save per-hour-key partial sums and counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parse_messages(batch).persist()
-        write_batch(parsed.where(F.col("status") == "bad").select("topic_partition", "msg_offset", "payload"), quarantine, batch_id)
-        write_batch(M.message_partials(parsed), partials, batch_id)
+        spark, parsed = batch.sparkSession, M.parse_messages(batch).persist()
+        StreamTable(spark, quarantine).write(parsed.where(F.col("status") == "bad").select("topic_partition", "msg_offset", "payload"), batch_id)
+        StreamTable(spark, partials).write(M.message_partials(parsed), batch_id)
         parsed.unpersist()
 
     w = messages.writeStream.foreachBatch(handle)
@@ -61,7 +62,7 @@ def start_message_partials(messages: DataFrame, partials: str, quarantine: str,
 
 def read_message_partials(spark: SparkSession, partials: str) -> DataFrame:
     """Totals per hour key over every saved micro-batch."""
-    return spark.read.parquet(partials).groupBy("hour_key").agg(
+    return StreamTable(spark, partials).current().groupBy("hour_key").agg(
         F.sum("reading_sum").alias("reading_sum"), F.sum("reading_count").cast("long").alias("reading_count")
     )
 
@@ -69,6 +70,10 @@ def read_message_partials(spark: SparkSession, partials: str) -> DataFrame:
 # ------------------------------------------------------- hourly upserts
 
 
+def _hours(spark: SparkSession, path: str) -> StreamTable:
+    return StreamTable(spark, path, "hour_date", [*HOUSEHOLD, "hour_epoch"])
+
+
 def upsert_hours(batch: DataFrame, table: str, batch_id: int) -> None:
     """Adds one micro-batch of readings to the totals of the household-hours it touches.
 
@@ -80,7 +85,8 @@ def upsert_hours(batch: DataFrame, table: str, batch_id: int) -> None:
     delta = batch.groupBy(*HOUSEHOLD, slot_start("epoch", 3600).alias("hour_epoch")).agg(
         F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("d_sum"), F.count(F.lit(1)).alias("d_count")
     ).withColumn("hour_date", _epoch_date("hour_epoch")).persist()
-    prev = earlier_on_dates(batch.sparkSession, table, batch_id, delta, "hour_date")
+    hours = _hours(batch.sparkSession, table)
+    prev = hours.before_on(batch_id, delta)
     if prev is None:
         known = delta.withColumn("v", F.lit(None).cast("struct<value_sum:double,readings:long>"))
     else:
@@ -91,7 +97,7 @@ def upsert_hours(batch: DataFrame, table: str, batch_id: int) -> None:
         (F.col("d_count") + F.coalesce(F.col("v.readings"), F.lit(0))).alias("readings"),
         F.col("v").isNull().alias("created"),
     )
-    write_batch(new, table, batch_id, partition_by=["hour_date"])
+    hours.write(new, batch_id)
     delta.unpersist()
 
 
@@ -111,9 +117,9 @@ def start_hourly_means(readings: DataFrame, table: str) -> DataStreamWriter:
 
 def read_hourly_means(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly means: the latest version of each household-hour."""
-    return _latest_hours(spark.read.parquet(table)).select(
+    return _hours(spark, table).current().select(
         *HOUSEHOLD, F.timestamp_seconds("hour_epoch").alias("hour_start"),
-        (F.col("v.value_sum") / F.col("v.readings")).alias("consumption"), F.col("v.readings").cast("long").alias("readings"),
+        (F.col("value_sum") / F.col("readings")).alias("consumption"), F.col("readings").cast("long").alias("readings"),
     )
 
 
@@ -146,17 +152,17 @@ def start_filled_readings(readings: DataFrame, step: int = 60) -> DataStreamWrit
 def start_usage_merge(usage: DataFrame, table: str) -> DataStreamWriter:
     """Inserts household-hours not yet in the table; existing ones stay unchanged."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = merge_hours(batch)
-        prev = earlier_on_dates(batch.sparkSession, table, batch_id, batch, "usage_date")
+        first, merged = merge_hours(batch), StreamTable(batch.sparkSession, table, "usage_date")
+        prev = merged.before_on(batch_id, batch)
         if prev is not None:
             first = first.join(prev.select(*HOUR_KEY), on=HOUR_KEY, how="left_anti")
-        write_batch(first, table, batch_id, partition_by=["usage_date"])
+        merged.write(first, batch_id)
 
     return usage.writeStream.foreachBatch(handle)
 
 
 def read_usage_merge(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*HOUR_KEY, "consumption", "first_loaded_at")
+    return StreamTable(spark, table, "usage_date").current().select(*HOUR_KEY, "consumption", "first_loaded_at")
 
 
 # ---------------------------------------------------------------- alerts
@@ -189,7 +195,7 @@ def start_peer_alerts(
     passed by that much are dropped.
     """
     key = [*HOUSEHOLD, *hour]
-    alerts, totals = f"{out}/alerts", f"{out}/totals"
+    totals = f"{out}/totals"
     day_end = F.unix_seconds(F.date_add(F.col(date), 1).cast("timestamp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -198,7 +204,8 @@ def start_peer_alerts(
         given = batch.where(F.col("consumption").isNotNull())
         first = given.groupBy(*key, *([date] if date not in key else [])).agg(F.min(F.struct(*rest, "consumption")).alias("_first"))
         fresh = first.select("*", "_first.*").drop("_first").withColumn("_x", whole_units("consumption"))
-        known = earlier_on_dates(spark, alerts, batch_id, batch, date)
+        alerts = StreamTable(spark, f"{out}/alerts", date)
+        known = alerts.before_on(batch_id, batch)
         if known is not None:
             fresh = fresh.join(known.select(*key), on=key, how="left_anti")
         late = F.lit(False) if expire_after_s is None else F.unix_micros("loaded_at") > (day_end + expire_after_s) * 1_000_000
@@ -207,7 +214,7 @@ def start_peer_alerts(
         scored = running_stray(fresh.where(~F.col("expired")), hour, order, "_x", levels=levels, earlier=earlier)
         expired = fresh.where("expired").withColumn("alert", F.lit(None).cast("int"))
         columns = list(dict.fromkeys([*key, date, "consumption", "alert", "expired"]))
-        write_batch(scored.select(columns).unionByName(expired.select(columns)), alerts, batch_id, partition_by=[date])
+        alerts.write(scored.select(columns).unionByName(expired.select(columns)), batch_id)
         kept = group_totals(fresh.where(~F.col("expired")), hour, "_x", earlier)
         if expire_after_s is not None:
             clock = batch.agg(F.unix_seconds(F.max("loaded_at"))).first()[0]
@@ -224,9 +231,9 @@ def start_usage_peer_alerts(usage: DataFrame, out: str, expire_after_s: int | No
                              delivery_levels(), expire_after_s)
 
 
-def read_peer_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Every alert that a peer alert job has given so far."""
-    return spark.read.parquet(f"{out}/alerts").drop("batch_id")
+def read_peer_alerts(spark: SparkSession, out: str, date: str = "usage_date") -> DataFrame:
+    """Every alert that a peer alert job has given so far; ``date`` is the column it was given."""
+    return StreamTable(spark, f"{out}/alerts", date).current()
 
 
 def with_alert_id(alerts: DataFrame) -> DataFrame:
@@ -263,7 +270,7 @@ def start_closing_hours(readings: DataFrame, root: str, lateness_s: int = 7200)
         spark = batch.sparkSession
         upsert_hours(batch, f"{root}/hourly", batch_id)
         before = spark.read.parquet(f"{root}/closed/batch_id={batch_id - 1}").first()[0] if batch_id else None
-        hours = earlier_batches(spark, f"{root}/hourly", batch_id + 1)
+        hours = _hours(spark, f"{root}/hourly").before(batch_id + 1)
         until = before
         if hours is not None:
             latest = hours.where(F.col("batch_id") == batch_id).agg(F.max("hour_epoch")).first()[0]
@@ -297,7 +304,7 @@ def _save_closed(spark: SparkSession, root: str, batch_id: int, until: int | Non
 def close_remaining_hours(spark: SparkSession, root: str) -> None:
     """Passes on the hours still open, when no more readings are to come, as after a backfill."""
     last = spark.read.parquet(f"{root}/closed").orderBy(F.desc("batch_id")).first()
-    hours = earlier_batches(spark, f"{root}/hourly", last.batch_id + 1) if last else None
+    hours = _hours(spark, f"{root}/hourly").before(last.batch_id + 1) if last else None
     latest = hours.agg(F.max("hour_epoch")).first()[0] if hours is not None else None
     if latest is not None and (last.until is None or latest > last.until):
         _pass_on(hours, last.until, latest, f"{root}/feed/rest-{last.batch_id}")
@@ -332,7 +339,7 @@ def read_meter_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Each scored household-hour with both alerts."""
     key = [*HOUSEHOLD, "hour_start"]
     history = spark.read.parquet(f"{root}/history").select(*key, "consumption", F.col("alert").alias("history_alert"))
-    return history.join(read_peer_alerts(spark, f"{root}/peers").select(*key, F.col("alert").alias("peer_alert")), on=key)
+    return history.join(read_peer_alerts(spark, f"{root}/peers", "hour_date").select(*key, F.col("alert").alias("peer_alert")), on=key)
 
 
 def usage_hour_start(usage: DataFrame) -> DataFrame:

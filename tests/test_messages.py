@@ -30,7 +30,7 @@ def test_matches_duckdb_on_odd_rows(spark, odd, name, sql):
 
 
 def test_payload_validity(spark):
-    # Payloads made up for the test: valid, reordered, blank, NaN, truncated, bad date, bad hour, extra field.
+    # Payloads made up for the test: valid, reordered, blank, NaN, truncated, bad date, bad hour, extra field, null, single quotes, bare NaN.
     payloads = [
         '{"DT_HR_HH":"2026-03-10_10_2_0","VAL":"14.764"}',
         '{ "VAL": " 3.5 ", "DT_HR_HH": "2026-03-10_10_02_0" }',
@@ -41,10 +41,12 @@ def test_payload_validity(spark):
         '{"DT_HR_HH":"2026-03-10_24_2_0","VAL":"1"}',
         '{"DT_HR_HH":"2026-03-10_11_2_0","VAL":"2","SRC":"x"}',
         None,
+        "{'DT_HR_HH':'2026-03-10_11_2_0','VAL':'5'}",
+        '{"DT_HR_HH":"2026-03-10_11_2_0","VAL":"5","SRC":NaN}',
     ]
     df = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(payloads)], METER_MESSAGES)
     got = {r.msg_offset: (r.status, r.household_id, r.value) for r in M.decode_messages(df).collect()}
-    assert [got[i][0] for i in range(len(payloads))] == ["ok", "ok", "ok", "bad", "bad", "bad", "bad", "ok", "bad"]
+    assert [got[i][0] for i in range(len(payloads))] == ["ok", "ok", "ok", "bad", "bad", "bad", "bad", "ok", "bad", "bad", "bad"]
     assert got[1] == ("ok", 0, 3.5)
     assert got[2] == ("ok", 0, 0.0)
     means = {(r.house_id, r.household_id, r.hour_start.hour): (r.readings, r.consumption) for r in M.message_hourly_means(df).collect()}

@@ -19,7 +19,9 @@ from kiln.operators import usage as U
 from kiln.sources.topic import publish, read_topic
 from kiln.sources.tables import HOURLY_USAGE, SCHEMAS
 from kiln.streaming import jobs as J
-from kiln.streaming.sinks import run_available, write_batch
+from kiln.streaming import tables
+from kiln.streaming.sinks import run_available
+from kiln.streaming.tables import StreamTable, newest
 
 
 def _deliver(spark, df, order, parts, folder):
@@ -157,11 +159,38 @@ def test_message_partials_stream_equals_batch(spark, small, tmp_path):
 
 
 def test_retried_batch_replaces_its_rows(spark, tmp_path):
-    df = spark.createDataFrame([("k", 1.0)], "hour_key string, v double")
-    write_batch(df, str(tmp_path / "t"), 4)
-    write_batch(df, str(tmp_path / "t"), 4)
-    write_batch(df, str(tmp_path / "t"), 5)
-    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+    table = StreamTable(spark, str(tmp_path / "t"))
+    rows = lambda v: spark.createDataFrame([("k", v)], "hour_key string, v double")
+    table.write(rows(1.0), 0)
+    table.write(rows(2.0), 1)
+    table.write(rows(3.0), 1)
+    assert sorted(r.v for r in table.current().collect()) == [1.0, 3.0]
+
+
+def test_table_of_many_batches_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN", 2)
+    table, log = StreamTable(spark, str(tmp_path / "t"), "day", ["k"]), StreamTable(spark, str(tmp_path / "log"))
+    for i in range(7):
+        for _ in range(1 + (i == 3)):  # one batch is tried twice, merging each time
+            table.write(spark.createDataFrame([(i % 3, f"2026-01-0{1 + i % 3}", i), (9, "2026-01-09", i)], "k long, day string, v long"), i)
+            log.write(spark.createDataFrame([(i,)], "v long"), i)
+        assert len(table.snapshot(i)["parts"]) == (i + 1).bit_count()
+    assert {(r.k, r.v) for r in table.current().collect()} == {(0, 6), (1, 4), (2, 5), (9, 6)}
+    assert sorted(r.v for r in log.current().collect()) == list(range(7))
+    assert {r.k for r in table.before(7, "2026-01-02".__eq__).collect()} == {1}
+    assert {r.v for r in newest(table.before(6), ["k"]).collect()} == {3, 4, 5} and table.before(0) is None
+
+
+def test_folders_stay_bounded_over_a_thousand_batches():
+    levels, most = [], 0
+    for _ in range(1000):
+        levels.append(0)
+        while tables.due_merge(levels):
+            levels[-tables.FAN:] = [levels[-1] + 1]
+        most = max(most, len(levels))
+    assert most <= 4 * tables.FAN
+    for n in (0, 1, 2, 3, 7, 8, 1000):
+        assert tables.last_number(lambda i: i < n) == (n - 1 if n else None)
 
 
 def test_usage_merge_stream_equals_batch(spark, small, tmp_path):
