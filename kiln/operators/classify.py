@@ -49,6 +49,11 @@ class PageClassifier:
         return decode.transform(scored).drop("_text", "_raw_tokens", "tokens", "features", "rawPrediction", "probability", "prediction")
 
 
+def regression(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> LogisticRegression:
+    """The classifier's unfitted regression, from ``features`` to ``label``."""
+    return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, family="multinomial", featuresCol="features", labelCol="label")
+
+
 def fit_page_classifier(train: DataFrame, vocab_terms: list[str], tag_labels: list[str],
                         max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> PageClassifier:
     """Fits the classifier on ``train`` rows with ``text`` and ``tag``.
@@ -62,6 +67,4 @@ def fit_page_classifier(train: DataFrame, vocab_terms: list[str], tag_labels: li
     indexer = StringIndexerModel.from_labels(tag_labels, inputCol="tag", outputCol="label", handleInvalid="error")
     features = PipelineModel(stages=[tok, stop, vectorizer, indexer])
     staged = features.transform(train.withColumn("_text", F.coalesce(F.col("text"), F.lit(""))))
-    lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, family="multinomial",
-                            featuresCol="features", labelCol="label")
-    return PageClassifier(features, lr.fit(staged.select("features", "label")))
+    return PageClassifier(features, regression(max_iter, reg_param).fit(staged.select("features", "label")))

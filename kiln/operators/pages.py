@@ -94,7 +94,11 @@ def vocabulary(train_tokens: DataFrame, size: int = VOCAB_SIZE, min_doc_freq: in
     per_page = train_tokens.select("page_id", F.explode("tokens").alias("term")).groupBy("page_id", "term").agg(
         F.count(F.lit(1)).alias("n")
     )
-    terms = per_page.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("n").alias("term_count"))
+    return top_terms(per_page.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("n").alias("term_count")), size, min_doc_freq)
+
+
+def top_terms(terms: DataFrame, size: int = VOCAB_SIZE, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """The vocabulary among counted ``terms``, numbered."""
     top = terms.where(F.col("doc_freq") >= min_doc_freq).orderBy(F.desc("term_count"), F.asc("term")).limit(size)
     w = Window.orderBy(F.desc("term_count"), F.asc("term"))
     return top.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"), "doc_freq", "term_count")

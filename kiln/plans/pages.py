@@ -9,6 +9,7 @@ from kiln.functions.html import register_html_functions
 from kiln.operators import metrics as X
 from kiln.operators import pages as P
 from kiln.operators.classify import MAX_ITER, REG_PARAM, PageClassifier, fit_page_classifier
+from kiln.operators.label_review import review_labels
 from kiln.session import new_work_dir
 from kiln.sources.files import write_csv, write_table
 from kiln.sources.models import is_complete, mark_complete, model_folder
@@ -90,29 +91,36 @@ def label_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, P.label_integrity(_pages(spark, folder), _labels(spark, folder)), "label-integrity")
 
 
-def train_page_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[str, DataFrame]:
-    """Fit features and classifier on the train split, save both, and score the holdout.
+def _text_of(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Text of the pages that ``ids`` names; that of others is never extracted."""
+    return P.page_text(pages.join(ids.select("page_id").distinct(), on="page_id", how="left_semi"))
+
+
+def page_model(spark: SparkSession, folder: str, model_path: str | None = None) -> str:
+    """The folder of the page classifier; it is trained only if none is saved for these tables and settings.
 
-    Returns the model folder and ``(page_id, tag, predicted)`` for every
-    holdout example. The text of labelled pages is extracted once and
-    written, since training and holdout scoring both read it. Only the
-    vocabulary (capped) and the tag list reach the driver.
+    Only the vocabulary (capped) and the tag list reach the driver.
     """
-    pages, labels = _pages(spark, folder), _labels(spark, folder)
-    ex = P.examples(pages, labels)
-    labelled_ids = ex.select("page_id").distinct()
-    texts = write_table(spark, P.page_text(pages.join(labelled_ids, on="page_id", how="left_semi")), "labelled-page-text")
-    inputs = [table_path(folder, "web_pages"), table_path(folder, "page_labels")]
-    path = model_path or model_folder(spark, "page-classifier", inputs, {"max_iter": MAX_ITER, "reg": REG_PARAM})
+    settings = {
+        "max_iter": MAX_ITER, "reg": REG_PARAM, "vocabulary": P.VOCAB_SIZE, "pages": P.MIN_DOC_FREQ,
+        "stop_words": P.STOP_WORDS, "tokens": P.TOKEN_PATTERN, "split": [P.SPLIT_SEED, P.TRAIN_SHARE]}
+    path = model_path or model_folder(spark, "page-classifier", [table_path(folder, "web_pages"), table_path(folder, "page_labels")], settings)
     if not is_complete(spark, path):
-        train = write_table(spark, ex.where(F.col("split") == "train").join(texts, on="page_id", how="inner"), "page-train")
-        docs = P.tokenize(train.select("page_id", "text").distinct())
-        vocab = [r.term for r in P.vocabulary(docs).orderBy("term_index").collect()]
+        pages = _pages(spark, folder)
+        train = P.examples(pages, _labels(spark, folder), "train")
+        texts = write_table(spark, _text_of(pages, train), "page-train")
+        vocab = [r.term for r in P.vocabulary(P.tokenize(texts)).orderBy("term_index").collect()]
         tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
-        fit_page_classifier(train, vocab, tags).save(path)
+        fit_page_classifier(train.join(texts, on="page_id"), vocab, tags).save(path)
         mark_complete(spark, path)
-    holdout = ex.where(F.col("split") == "holdout").join(texts, on="page_id", how="inner")
-    scored = PageClassifier.load(path).predict(holdout)
+    return path
+
+
+def train_page_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[str, DataFrame]:
+    """The model folder and ``(page_id, tag, predicted)`` for every holdout example."""
+    path, pages = page_model(spark, folder, model_path), _pages(spark, folder)
+    holdout = P.examples(pages, _labels(spark, folder), "holdout")
+    scored = PageClassifier.load(path).predict(holdout.join(_text_of(pages, holdout), on="page_id"))
     return path, scored.select("page_id", "tag", "predicted")
 
 
@@ -123,10 +131,9 @@ def page_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_tag_predictions(spark: SparkSession, folder: str, submission_path: str | None = None) -> DataFrame:
     """Tag the requested pages with the saved models and write the submission CSV."""
-    path, _ = train_page_classifier(spark, folder)
-    model = PageClassifier.load(path)
+    model = PageClassifier.load(page_model(spark, folder))
     requests = read_table(spark, folder, "score_requests").select("page_id")
-    texts = requests.join(P.page_text(_pages(spark, folder)), on="page_id", how="inner")
+    texts = requests.join(_text_of(_pages(spark, folder), requests), on="page_id", how="inner")
     tagged = write_table(spark, model.predict(texts).select("page_id", F.col("predicted").alias("tag")), "page-predictions")
     write_csv(tagged.select(F.col("page_id").alias("Webpage_id"), F.col("tag").alias("Tag")),
               submission_path or new_work_dir(spark, "submission"), header=True, single_file=True)
@@ -150,7 +157,7 @@ def page_classifier_crossval(spark: SparkSession, folder: str, folds: int = 5) -
     scored = None
     for k in range(folds):
         train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        docs = P.tokenize(train.select("page_id", "text").distinct())
+        docs = P.tokenize(texts.join(train.select("page_id").distinct(), on="page_id", how="left_semi"))
         vocab = [r.term for r in P.vocabulary(docs).orderBy("term_index").collect()]
         tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
         if not tags:
@@ -171,6 +178,13 @@ def page_classifier_crossval(spark: SparkSession, folder: str, folds: int = 5) -
     )
 
 
+def page_label_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training label next to the tag that a classifier suggests which never saw the page."""
+    pages = _pages(spark, folder)
+    labelled = P.labelled(pages, _labels(spark, folder)).select("page_id", "tag").distinct()
+    return review_labels(labelled, P.tokenize(_text_of(pages, labelled)).select("page_id", "tokens"))
+
+
 def page_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support per tag on the holdout."""
     holdout = page_classifier_train(spark, folder)
