@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from kiln.session import shared_root
 
 
+#: Rows of one group that a single window sorts; they may spill to disk but stay in one task.
+WINDOW_ROWS = 1_000_000
+
+
 def _materialise(summary: DataFrame) -> DataFrame:
     """Checkpoints a small per-bucket summary to the shared checkpoint folder.
 
@@ -88,10 +92,16 @@ def with_running_sums(
     order: Sequence[str],
     sums: dict[str, Column],
     levels: Sequence[Column] = (),
+    sized: DataFrame | None = None,
 ) -> DataFrame:
     """Adds, per name in ``sums``, the sum of its expression over the group's
     rows up to and including the current one in ``order``.
 
+    Groups of up to ``WINDOW_ROWS`` rows are summed in one plain window. If the
+    largest group is bigger and ``levels`` are given, groups are cut into
+    buckets. Sizes are counted first, in ``sized`` if given: a table that is cheaper to read
+    and has at least as many rows in every group.
+
     ``levels`` are bucket expressions from coarse to fine; each must be
     non-decreasing along ``order`` within the one before it. Rows are summed
     inside the finest buckets, and each bucket adds the totals of the buckets
@@ -99,6 +109,8 @@ def with_running_sums(
     bucket's rows, and the join back to the rows is on the same keys the
     rows are already partitioned by.
     """
+    if levels and (sized or df).groupBy(*group).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
+        levels = ()
     names = [f"_lvl{i}" for i in range(len(levels))]
     vals = {f"_v_{n}": e for n, e in sums.items()}
     staged = df.withColumns(dict(zip(names, levels)) | vals)

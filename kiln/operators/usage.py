@@ -85,7 +85,7 @@ def peer_alerts(usage: DataFrame, frame: str = "running", side: str = "both", sc
     if frame == "all":
         flagged = group_stray(u, group, "_x", side)
     else:
-        flagged = running_stray(u, group, HOUSEHOLD, "_x", frame, side, levels=peer_levels())
+        flagged = running_stray(u, group, HOUSEHOLD, "_x", frame, side, levels=peer_levels(), sized=usage)
     return _with_id(flagged)
 
 
@@ -145,7 +145,7 @@ def alert_rates(usage: DataFrame, scale: int = 1000) -> DataFrame:
     """
     u = distinct_hours(usage).withColumn("_x", whole_units("consumption", scale))
     history = running_stray(u, [*HOUSEHOLD, "usage_hour"], ["usage_date"], "_x", out="_h")
-    both = running_stray(history, ["usage_date", "usage_hour"], HOUSEHOLD, "_x", out="_p", levels=peer_levels())
+    both = running_stray(history, ["usage_date", "usage_hour"], HOUSEHOLD, "_x", out="_p", levels=peer_levels(), sized=usage)
     counts = both.groupBy(*HOUSEHOLD).agg(
         F.count(F.lit(1)).alias("hours"),
         F.sum("_h").cast("long").alias("history_alerts"),

@@ -13,6 +13,7 @@ from kiln.functions.keys import hour_of
 from kiln.operators import readings as R
 from kiln.operators import usage as U
 from kiln.operators.alerts import WHOLE, peer_levels, running_stray
+from kiln.sources.files import write_table
 from kiln.sources.tables import read_table
 
 
@@ -105,8 +106,9 @@ def meter_alerts(readings: DataFrame, scale: int = 1000) -> DataFrame:
         (F.col("value_sum") / F.col("_count")).alias("consumption"),
         x.alias("_x"),
     ).withColumn("_hod", hour_of("hour_start"))
+    hourly = write_table(readings.sparkSession, hourly, "hourly-means")  # read twice, and far smaller than the readings
     history = running_stray(hourly, [*R.HOUSEHOLD, "_hod"], ["hour_start"], "_x", out="history_alert")
-    both = running_stray(history, ["hour_start"], R.HOUSEHOLD, "_x", out="peer_alert", levels=peer_levels())
+    both = running_stray(history, ["hour_start"], R.HOUSEHOLD, "_x", out="peer_alert", levels=peer_levels(), sized=hourly)
     return both.select(*R.HOUSEHOLD, "hour_start", "consumption", "history_alert", "peer_alert")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kiln.operators import series
 from kiln.operators.series import expand_range, with_previous, with_running_sums
 
 
@@ -23,7 +25,9 @@ def test_with_previous_matches_lag_across_buckets(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
 
 
-def test_running_sums_match_plain_window_with_levels(spark):
+@pytest.mark.parametrize("most", [10, 1000])
+def test_running_sums_match_plain_window_with_levels(spark, monkeypatch, most):
+    monkeypatch.setattr(series, "WINDOW_ROWS", most)
     df = spark.createDataFrame(_rows(2), "k long, t long, id long, v long")
     levels = [F.floor(F.col("t") / 500), F.floor(F.col("t") / 50), F.col("t")]
     got = with_running_sums(df, ["k"], ["t", "id"], {"s": F.col("v"), "n": F.lit(1)}, levels).select("id", "s", "n")
@@ -32,7 +36,8 @@ def test_running_sums_match_plain_window_with_levels(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
 
 
-def test_running_sums_without_group(spark):
+def test_running_sums_without_group(spark, monkeypatch):
+    monkeypatch.setattr(series, "WINDOW_ROWS", 10)
     df = spark.createDataFrame([(i, i % 7) for i in range(300)], "t long, v long")
     got = with_running_sums(df, [], ["t"], {"s": F.col("v")}, [F.floor(F.col("t") / 16)])
     expected, acc = {}, 0
