@@ -9,6 +9,7 @@ from kiln.operators import crf as C
 from kiln.operators import metrics as X
 from kiln.operators import sequence as Q
 from kiln.operators import spans as S
+from kiln.operators.pos_model import PosModel, tag_in_context, train_pos_model
 from kiln.sources.files import write_table
 from kiln.sources.models import is_complete, mark_complete, model_folder
 from kiln.sources.tables import read_table, table_path
@@ -105,6 +106,31 @@ def pos_tags(spark: SparkSession, folder: str) -> DataFrame:
     return _tagged(spark, folder).select("file_name", "sent_idx", "token_pos", "word", "pos")
 
 
+def held_out_sentences(corpus: DataFrame, share: float = 0.2) -> DataFrame:
+    """``sentence_id`` of the corpus sentences kept from learning; a hash of the words decides, so copies stay on one side."""
+    words = F.transform(F.sort_array(F.collect_list(F.struct("position", "word"))), lambda w: w["word"])
+    digest = corpus.groupBy("sentence_id").agg(F.md5(F.array_join(words, " ")).alias("_digest"))
+    return digest.where(F.conv(F.left("_digest", F.lit(8)), 16, 10).cast("long") < share * 2**32).select("sentence_id")
+
+
+def pos_model(spark: SparkSession, folder: str) -> PosModel:
+    """The saved part-of-speech model, trained first if there is none for this corpus."""
+    path = model_folder(spark, "pos-model", [table_path(folder, "pos_corpus")], {"held_out": 0.2})
+    if not is_complete(spark, path):
+        corpus = read_table(spark, folder, "pos_corpus")
+        train_pos_model(corpus.join(held_out_sentences(corpus), "sentence_id", "left_anti")).save(path)
+        mark_complete(spark, path)
+    return PosModel.load(spark, path)
+
+
+def context_pos_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out corpus tokens with true and predicted tag; the repaired article tokens are tagged too and written as a table."""
+    model, corpus = pos_model(spark, folder), read_table(spark, folder, "pos_corpus")
+    write_table(spark, tag_in_context(model, _repaired(spark, folder), ["file_name", "sent_idx"], "token_pos", "pos"), "context-pos-tags")
+    held_out = corpus.join(held_out_sentences(corpus), "sentence_id", "left_semi")
+    return tag_in_context(model, held_out, ["sentence_id"], "position").select("sentence_id", "position", "word", "pos", "predicted")
+
+
 def _featured(spark: SparkSession, folder: str) -> DataFrame:
     return Q.token_features(_tagged(spark, folder))
 
