@@ -9,6 +9,7 @@ vectors found there on all curves are merged and ranked by exact cosine.
 The window around a query is a share of all vectors, because vectors without
 low-dimensional structure need it: work then grows with queries times vectors.
 Equal vectors are held once with their smallest ids, which is all a result can use.
+Cosine compares vectors of one length only, so each length is searched on its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from kiln.sources.files import write_table
 
 BLOCK_ROWS = 2048
+#: Queries that visit a block at a time; a block visited by more is held by several tasks.
+BLOCK_QUERIES = 16_384
 PROJECTED, KEY_BITS = 4, 12
 
 
@@ -75,12 +78,10 @@ def _keys(vector: Column, dimensions: int, curves: int, seed: int) -> Column:
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``vec_id`` and ``vector`` of rows whose vector can take part: finite, not zero, and as long as most are."""
+    """``vec_id`` and ``vector`` of rows whose vector can take part: finite and not zero."""
     good = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector")).where(F.col(vec_id).isNotNull())
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = good.where(finite & F.exists("vector", lambda x: x != 0))
-    sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (sizes["n"] if sizes else 0))
+    return good.where(finite & F.exists("vector", lambda x: x != 0))
 
 
 def nearest(
@@ -94,11 +95,15 @@ def nearest(
     """
     spark = vectors.sparkSession
     rows = write_table(spark, usable_vectors(vectors, vec_id, vector).distinct(), "vectors")
-    first = rows.first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if first is None:
-        return spark.createDataFrame([], schema)
-    dimensions = len(first["vector"])
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for dimensions, in rows.select(F.size("vector")).distinct().collect():
+        found = found.unionByName(_nearest_alike(rows.where(F.size("vector") == dimensions), dimensions, is_query, k, curves, window, seed))
+    return found
+
+
+def _nearest_alike(rows: DataFrame, dimensions: int, is_query: Column, k: int, curves: int, window: float, seed: int) -> DataFrame:
+    """:func:`nearest` for vectors of one length."""
+    spark = rows.sparkSession
 
     # Equal vectors become one row, named by its smallest id, with the k + 1 smallest ids.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -133,7 +138,10 @@ def nearest(
                 "found": heads[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()}))
         return pd.concat(out)
 
-    found = sorted_.select("curve", "block", "head", "vector").groupBy("curve", "block").cogroup(asked.groupBy("curve", "block"))
+    shares = max(1, -int(-queries.count() * window // BLOCK_QUERIES))
+    held = sorted_.select("curve", "block", "head", "vector", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    asked = asked.withColumn("share", F.pmod(F.xxhash64("head"), F.lit(shares)).cast("int"))
+    found = held.groupBy("curve", "block", "share").cogroup(asked.groupBy("curve", "block", "share"))
     found = found.applyInPandas(rank_block, "query long, found long, score double")
     found = found.groupBy("query", "found").agg(F.max("score").alias("score"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))

@@ -1,10 +1,10 @@
 """Allow and block rules for URLs.
 
 A rule names a host, which stands for its subdomains too, and the start of a
-path. Rules are compiled to patterns and indexed by the rarest of the literal
-tokens (host labels and whole path segments) that a fitting URL must have, as
-counted over all URLs. The tokens of a URL fetch its few candidate rules, and
-only those run their pattern.
+path. Rules are indexed by the rarest of the literal tokens (host labels and
+whole path segments) that a fitting URL must have, as counted over all URLs. The
+tokens of a URL fetch its few candidate rules, and only those run their pattern,
+which a worker compiles when it first needs it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,15 +49,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def index_rules(urls: DataFrame, rules: list[Rule]) -> dict[str, list[tuple[re.Pattern, Rule]]]:
+@lru_cache(maxsize=1 << 16)
+def _pattern(rule: Rule) -> re.Pattern:
+    return rule.pattern()
+
+
+def index_rules(urls: DataFrame, rules: list[Rule]) -> dict[str, list[Rule]]:
     """Rules by their rarest token in columns ``host`` and ``path``; rules without a token are under ``""``."""
-    wanted = sorted({t for rule in rules for t in rule.tokens()})
-    tokens = F.array_distinct(F.concat(F.split("host", r"\."), F.split("path", "/")))
-    wanted_only = F.array_intersect(tokens, F.array(*map(F.lit, wanted)).cast("array<string>"))
-    counts = {r["token"]: r["count"] for r in urls.select(F.explode(wanted_only).alias("token")).groupBy("token").count().collect()}
+    wanted = urls.sparkSession.createDataFrame([(t,) for t in sorted({t for rule in rules for t in rule.tokens()})], "token string")
+    tokens = urls.select(F.explode(F.array_distinct(F.concat(F.split("host", r"\."), F.split("path", "/")))).alias("token"))
+    counts = {r["token"]: r["count"] for r in tokens.join(F.broadcast(wanted), "token").groupBy("token").count().collect()}
     index = defaultdict(list)
     for rule in rules:
-        index[min(rule.tokens(), key=lambda t: (counts.get(t, 0), t), default="")].append((rule.pattern(), rule))
+        index[min(rule.tokens(), key=lambda t: (counts.get(t, 0), t), default="")].append(rule)
     return dict(index)
 
 
@@ -77,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", otherwise:
         index, found = shared.value, []
         for host, path in zip(hosts.to_pylist(), paths.to_pylist()):
             candidates = [c for t in {"", *host.split("."), *path.split("/")} if t in index for c in index[t]]
-            fitting = [rule for pattern, rule in candidates if pattern.fullmatch(host + path)]
+            fitting = [rule for rule in candidates if _pattern(rule).fullmatch(host + path)]
             found.append(min(fitting, key=lambda r: (-len(r.site), r.site), default=Rule(None, otherwise)))
         return pa.StructArray.from_arrays(
             [pa.array([r.site for r in found], pa.string()), pa.array([r.verdict for r in found], pa.string())], ["rule", "verdict"])

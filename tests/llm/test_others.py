@@ -41,6 +41,24 @@ def test_longest_rule_decides(spark):
     assert url_filter.judge_urls(pages, []).where("verdict = 'block'").count() == 0
 
 
+def test_many_rules_match_a_check_of_every_rule(spark):
+    rng = np.random.default_rng(3)
+    label = lambda: "abcdefgh"[rng.integers(8)] * int(rng.integers(1, 4))
+    site = lambda: ".".join(label() for _ in range(rng.integers(1, 4))) + "/" + "/".join(label() for _ in range(rng.integers(0, 3)))
+    rules = [url_filter.Rule(s, "block" if len(s) % 2 else "allow") for s in sorted({site() for _ in range(20_000)})]
+    urls = [f"http://{site()}" for _ in range(300)]
+
+    def judged(url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = lambda r: (f".{host}".endswith("." + r.site.partition("/")[0]) and f"{path}".startswith(r.site.partition("/")[2]))
+        best = min(filter(fits, rules), key=lambda r: (-len(r.site), r.site), default=url_filter.Rule(None, "allow"))
+        return best.site, best.verdict
+
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert len(found) == 300 and len({r["rule"] for r in found}) > 50
+    assert all((r["rule"], r["verdict"]) == judged(r["url"]) for r in found)
+
+
 def test_hilbert_curve_visits_every_cell_in_steps_of_one():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)
@@ -62,6 +80,21 @@ def test_recall_against_all_vectors(spark, data_root):
     assert hits / (5 * len(queries)) >= 0.9
 
 
+def test_each_length_is_searched_and_ranked_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 7)
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=8 if i % 4 else 5) for i in range(200)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") % 3 == 0, k=4).collect()
+    cosine = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+    expected = {}
+    for q in range(0, 200, 3):
+        alike = [(-cosine(vectors[q], v), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q])]
+        expected |= {(q, rank): i for rank, (_, i) in enumerate(sorted(alike)[:4], 1)}
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in got} == expected
+    assert all(abs(r["score"] - cosine(vectors[r["query_id"]], vectors[r["vec_id"]])) < 1e-12 for r in got)
+
+
 def test_ties_and_unusable_vectors(spark):
     nan, vectors = float("nan"), [(i, [1.0, 0.0]) for i in range(9)]
     vectors += [(20, [0.0, 1.0]), (21, None), (22, [0.0, 0.0]), (23, [nan, 1.0]), (24, [1.0, None]), (25, []), (None, [1.0, 0.0])]
