@@ -104,6 +104,31 @@ def top_terms(terms: DataFrame, size: int = VOCAB_SIZE, min_doc_freq: int = MIN_
     return top.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"), "doc_freq", "term_count")
 
 
+def term_relevance(train_examples: DataFrame, tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(term, examples, information, top_tag)`` per vocabulary term: how much it tells about the tag.
+
+    ``information`` is the mutual information in bits between a page holding
+    the term and its tag, over all ``(page_id, tag)`` examples. Tags without the
+    term share one closed form, so only pairs that occur are counted.
+    ``top_tag`` has the largest share of its examples holding the term (ties to
+    the first in code-point order). The vocabulary is capped, so it is broadcast.
+    """
+    pairs = train_examples.select("page_id", "tag").distinct()
+    per_tag = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("of_tag"))
+    total = F.lit(float(pairs.count()))
+    held = tokens.select("page_id", F.explode(F.array_distinct("tokens")).alias("term")).join(F.broadcast(vocab.select("term")), on="term")
+    counts = held.join(pairs, on="page_id").groupBy("term", "tag").agg(F.count(F.lit(1)).alias("n")).join(per_tag, on="tag")
+    counts = counts.withColumn("examples", F.sum("n").over(Window.partitionBy("term")))
+    without, absent = F.col("of_tag") - F.col("n"), total - F.col("examples")
+    bits = lambda n, of_case: F.when(n > 0, n / total * F.log2(n * total / (of_case * F.col("of_tag")))).otherwise(0.0)
+    summed = counts.groupBy("term", "examples").agg(
+        F.sum(bits(F.col("n"), F.col("examples")) + bits(without, absent)).alias("seen"),
+        (total - F.sum("of_tag")).alias("elsewhere"),
+        F.min(F.struct((-F.col("n") / F.col("of_tag")).alias("share"), "tag")).alias("top"))
+    unseen = F.when(F.col("elsewhere") > 0, F.col("elsewhere") / total * F.log2(total / absent)).otherwise(0.0)
+    return summed.select("term", "examples", F.greatest(F.col("seen") + unseen, F.lit(0.0)).alias("information"), F.col("top.tag").alias("top_tag"))
+
+
 def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(page_id, term_index, term_count)`` for vocabulary terms present in each page.
 

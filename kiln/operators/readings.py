@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import epoch_date, hour_key, slot_start
-from kiln.operators.series import expand_range, one_per_key, with_previous
+from kiln.operators.series import expand_range, one_per_key, with_previous, with_running_sums
 
 HOUSEHOLD = ["house_id", "household_id"]
 MINUTE = 60
@@ -126,6 +126,31 @@ def missing_slots(readings: DataFrame, step: int, bucket_seconds: int) -> DataFr
     ).select(*HOUSEHOLD, "epoch")
 
 
+def house_outages(readings: DataFrame, step: int = MINUTE, bucket_seconds: int = DAY) -> DataFrame:
+    """Periods in which all metered households of a house were silent, if at least two were active.
+
+    A household is active from its first to its last slot with a reading, so
+    activity changes only where the house has readings. The silences of a house
+    are therefore the gaps between its occupied slots, and a running sum of
+    first and last slots tells how many households were active across each.
+    Replays and null values change nothing. One house's slots are split by
+    ``bucket_seconds`` where there are too many for a single window.
+    """
+    slot = slot_start("epoch", step)
+    spans = readings.groupBy(*HOUSEHOLD).agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
+    change = lambda at, by: F.struct(F.col(at).alias("slot"), F.lit(by).cast("long").alias("change"))
+    edges = spans.select("house_id", F.inline(F.array(change("first", 1), change("last", -1))))
+    occupied = readings.select("house_id", slot.alias("slot"), F.lit(0).cast("long").alias("change"))
+    slots = occupied.unionByName(edges).groupBy("house_id", "slot").agg(F.sum("change").alias("change"))
+    day = F.floor(F.col("slot") / bucket_seconds)
+    active = with_running_sums(slots, ["house_id"], ["slot"], {"active": F.col("change")}, levels=[day])
+    gaps = with_previous(active, ["house_id"], ["slot"], ["slot", "active"], day).where(
+        (F.col("slot") - F.col("prev_slot") > step) & (F.col("prev_active") >= 2))
+    return gaps.select(
+        "house_id", F.timestamp_seconds(F.col("prev_slot") + step).alias("outage_start"), F.timestamp_seconds("slot").alias("outage_end"),
+        ((F.col("slot") - F.col("prev_slot")) / step - 1).cast("long").alias("minutes"), F.col("prev_active").alias("households"))
+
+
 def fill_gaps(readings: DataFrame, step: int = MINUTE, fill: float = 0.0, bucket_seconds: int | None = None) -> DataFrame:
     """Distinct readings plus one ``fill`` row per empty ``step`` slot inside each household's span.
 

@@ -7,6 +7,7 @@ the buckets together from small per-bucket summaries:
 
 * :func:`with_previous` gives each row the values of the row just before it.
 * :func:`with_running_sums` gives each row running totals up to itself.
+* :func:`numbered` numbers the rows of a whole table.
 * :func:`explode_range` expands a gap into one row per step in bounded arrays.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.session import shared_root
+from kiln.sources.files import write_table
 
 
 #: Rows of one group that a single window sorts; they may spill to disk but stay in one task.
@@ -140,6 +142,20 @@ def with_running_sums(
     return out.drop(*names, *vals, *[f"_off_{n}" for n in sums])
 
 
+def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """``df`` with its rows numbered 1, 2, 3... along ``order`` as ``out``; the order should be unique.
+
+    Ranges of rows are sorted and written in parallel, then each adds the
+    number of rows in the ranges before it: one small row per range.
+    """
+    placed = write_table(df.sparkSession, df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))  # the id holds the range's number above 33 bits of row number
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    row = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(before), on="_range").withColumn(out, F.col("_before") + row + 1).drop("_at", "_range", "_before")
+
+
 def explode_range(start: Column, stop: Column, step: int, chunk: int = 1024) -> tuple[Column, Column]:
     """Column pair that expands ``[start, stop]`` (inclusive) by ``step``.
 

@@ -10,12 +10,12 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import alert_id, date_hour_start
 from kiln.operators.alerts import group_stray, peer_levels, running_stray, whole_units
-from kiln.operators.series import one_per_key
+from kiln.operators.series import expand_range, one_per_key
 
 HOUSEHOLD = ["house_id", "household_id"]
 HOUR_KEY = ["house_id", "household_id", "usage_date", "usage_hour"]
@@ -55,6 +55,42 @@ def peer_hour_stats(usage: DataFrame) -> DataFrame:
     return _stats(distinct_hours(usage), ["usage_date", "usage_hour"], "households")
 
 
+def _middle(values: Column) -> Column:
+    """The median of an array, null if it is empty; it doesn't depend on the order of the values."""
+    ranked, n = F.array_sort(values), F.size(values)
+    return (F.get(ranked, F.floor((n - 1) / 2).cast("int")) + F.get(ranked, F.floor(n / 2).cast("int"))) / 2
+
+
+def forecast_hours(usage: DataFrame, days: int = 28) -> DataFrame:
+    """Consumption expected for every household, day and hour from what had been delivered before that day.
+
+    The forecast is the median of the household's values at that hour which
+    arrived in the last ``days`` days, or else the latest one. An hour never
+    seen before gets the median of the day's other hours. A value counts from
+    the first midnight (UTC) after both its own day and its delivery, so
+    later deliveries change no earlier forecast. Null and NaN are missing.
+    Days run from the first with a forecast to the day after the last value.
+    """
+    delivered = usage.select(*HOUR_KEY, F.when(~F.isnan("consumption"), F.col("consumption")).alias("consumption"), "loaded_at")
+    day, arrived = F.unix_date("usage_date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")
+    known = distinct_hours(delivered).select(
+        *HOUSEHOLD, "usage_hour", day.alias("day"), "consumption", (F.greatest(day, arrived) + 1).alias("at"))
+    spans = known.groupBy(*HOUSEHOLD).agg(F.min("at").alias("first"), (F.max("day") + 1).alias("last"))
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("usage_hour")
+    wanted = expand_range(spans, F.col("first"), F.col("last"), 1, "at").select(*HOUSEHOLD, hours, "at", F.lit(True).alias("wanted"))
+    along = Window.partitionBy(*HOUSEHOLD, "usage_hour").orderBy("at")
+    value = F.when(F.col("consumption").isNotNull(), F.struct("day", "consumption"))
+    seen = known.unionByName(wanted, allowMissingColumns=True).select(
+        *HOUSEHOLD, "usage_hour", "at", "wanted",
+        _middle(F.collect_list("consumption").over(along.rangeBetween(1 - days, 0))).alias("recent"),
+        F.max(value).over(along.rangeBetween(Window.unboundedPreceding, 0))["consumption"].alias("latest"),
+    ).where("wanted").withColumn("forecast", F.coalesce("recent", "latest"))
+    others = _middle(F.collect_list("forecast").over(Window.partitionBy(*HOUSEHOLD, "at")))
+    actual = known.select(*HOUSEHOLD, "usage_hour", F.col("day").alias("at"), "consumption")
+    return seen.withColumn("forecast", F.coalesce("forecast", others)).join(actual, on=[*HOUSEHOLD, "usage_hour", "at"], how="left").select(
+        *HOUSEHOLD, F.date_from_unix_date("at").alias("usage_date"), "usage_hour", "consumption", "forecast")
+
+
 def _with_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id", alert_id("house_id", "household_id", "usage_date", "usage_hour")).select(*ALERT_COLUMNS)
 

@@ -34,6 +34,11 @@ def gap_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.gap_summary(_readings(spark, folder))
 
 
+def house_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a whole house fell silent: likely power cuts rather than single faulty plugs."""
+    return R.house_outages(_readings(spark, folder))
+
+
 def filled_readings_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with whole missing hours zero-filled on an hourly grid."""
     return R.fill_gaps(_readings(spark, folder), step=R.HOUR)
@@ -218,3 +223,18 @@ SELECT p.house_id, p.household_id, to_timestamp(p.hour_epoch) AS hour_start, coa
        occupied::BIGINT AS occupied_slots, expected::BIGINT AS expected_slots, occupied / expected AS coverage
 FROM per_hour p LEFT JOIN real USING (house_id, household_id, hour_epoch)
 """
+
+HOUSE_OUTAGES_SQL = """
+WITH seen AS (SELECT DISTINCT house_id, household_id, (floor(epoch / 60) * 60)::BIGINT AS slot FROM readings)
+, active AS (
+  SELECT house_id, household_id, unnest(range(min(slot), max(slot) + 60, 60)) AS slot FROM seen GROUP BY house_id, household_id
+), dark AS (
+  SELECT a.house_id, a.slot, count(*) AS households FROM active a LEFT JOIN seen s USING (house_id, household_id, slot)
+  GROUP BY a.house_id, a.slot HAVING count(*) >= 2 AND count(s.slot) = 0
+), runs AS (
+  SELECT *, slot - 60 * row_number() OVER (PARTITION BY house_id ORDER BY slot) AS run FROM dark
+)
+SELECT house_id, to_timestamp(min(slot)) AS outage_start, to_timestamp(max(slot) + 60) AS outage_end,
+       count(*)::BIGINT AS minutes, max(households)::BIGINT AS households
+FROM runs GROUP BY house_id, run
+"""

@@ -86,6 +86,14 @@ def page_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.term_counts(P.tokenize(P.page_text(pages)), vocab)
 
 
+def term_tag_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each vocabulary term tells about a page's tag, to choose stop words and key words by evidence."""
+    pages = _pages(spark, folder)
+    train = P.examples(pages, _labels(spark, folder), "train")
+    tokens = write_table(spark, P.tokenize(_text_of(pages, train)).select("page_id", "tokens"), "train-tokens")
+    return P.term_relevance(train, tokens, P.vocabulary(tokens))
+
+
 def label_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Label lines for missing pages, null tags, repeats and conflicts, written as a report."""
     return write_table(spark, P.label_integrity(_pages(spark, folder), _labels(spark, folder)), "label-integrity")

@@ -81,6 +81,11 @@ def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return U.alert_incidents(_usage(spark, folder))
 
 
+def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every household's expected hourly consumption for each coming day, next to what it then used."""
+    return U.forecast_hours(_usage(spark, folder))
+
+
 def meter_alerts(readings: DataFrame, scale: int = 1000) -> DataFrame:
     """Hourly means from raw readings with both alert types as first coded.
 
@@ -249,3 +254,24 @@ SELECT house_id, household_id, count(*)::BIGINT AS hours, sum(ha)::BIGINT AS his
        sum(ha) / count(*) AS history_rate, sum(pa) / count(*) AS peer_rate
 FROM f GROUP BY house_id, household_id
 """
+
+USAGE_FORECAST_SQL = """
+WITH known AS (
+  SELECT DISTINCT house_id, household_id, usage_date, usage_hour, consumption,
+         greatest(usage_date, (loaded_at AT TIME ZONE 'UTC')::DATE) + 1 AS usable
+  FROM hourly_usage WHERE consumption IS NOT NULL AND NOT isnan(consumption)
+), days AS (
+  SELECT house_id, household_id, unnest(generate_series(min(usable)::TIMESTAMP, max(usage_date) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS usage_date
+  FROM known GROUP BY house_id, household_id
+), grid AS (SELECT *, unnest(range(24))::INTEGER AS usage_hour FROM days)
+, by_hour AS (
+  SELECT g.house_id, g.household_id, g.usage_date, g.usage_hour,
+         coalesce(median(k.consumption) FILTER (k.usable > g.usage_date - 28), arg_max(k.consumption, k.usage_date)) AS forecast
+  FROM grid g LEFT JOIN known k ON k.house_id = g.house_id AND k.household_id = g.household_id
+       AND k.usage_hour = g.usage_hour AND k.usable <= g.usage_date
+  GROUP BY ALL
+)
+SELECT house_id, household_id, usage_date, usage_hour, k.consumption,
+       coalesce(forecast, median(forecast) OVER (PARTITION BY house_id, household_id, usage_date)) AS forecast
+FROM by_hour LEFT JOIN known k USING (house_id, household_id, usage_date, usage_hour)
+"""

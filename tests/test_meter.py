@@ -66,6 +66,23 @@ def test_partials_merge_to_total_over_count(spark):
     assert merged == 4.0
 
 
+def test_outages_match_statement(spark, data_root):
+    folder = f"{data_root}/sf0.1"  # the smaller tables hold no outage
+    assert assert_same(meter.house_outages(spark, folder), meter.HOUSE_OUTAGES_SQL, folder) > 0
+
+
+@pytest.mark.parametrize("window_rows", [1, 1_000_000])
+def test_outages_need_two_silent_households(spark, monkeypatch, window_rows):
+    """One faulty plug, a home that joins late and a house with one home are no outages; buckets change nothing."""
+    monkeypatch.setattr("kiln.operators.series.WINDOW_ROWS", window_rows)
+    minutes = {(1, 0): [0, 1, 5, 6, 9], (1, 1): [0, 1, 2, 5, 9], (1, 2): [5, 6], (2, 0): [0, 9], (3, 0): [0, 1], (3, 1): [8, 9]}
+    rows = [(i, h, hh, T0 + 60 * m + m, None, None) for i, (h, hh, m) in enumerate((h, hh, m) for (h, hh), ms in minutes.items() for m in ms)]
+    df = spark.createDataFrame(rows + rows[:3], READINGS)
+    got = sorted((r.house_id, r.outage_start.timestamp() - T0, r.outage_end.timestamp() - T0, r.minutes, r.households)
+                 for r in R.house_outages(df, bucket_seconds=180).collect())
+    assert got == [(1, 180, 300, 2, 2), (1, 420, 540, 2, 2)]
+
+
 def _random_readings(spark, seed, n=300):
     """Made-up readings with gaps, repeated epochs, off-grid times, nulls and replays."""
     rnd = random.Random(seed)

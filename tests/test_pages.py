@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 
@@ -141,3 +142,27 @@ def test_crossval_folds_cover_every_example_once(spark, sf):
     assert sum(r.examples for r in folds) == exp.n[0]
     assert sorted(r.fold for r in folds) == list(range(len(folds)))
     assert sum(r.correct for r in folds) / sum(r.examples for r in folds) > max(r.majority_share for r in folds) / 2
+
+
+def test_term_relevance_matches_its_definition(spark):
+    """Mutual information summed over every case and tag; one page has two tags and one term is on every page."""
+    words = {1: ["all", "red", "red"], 2: ["all", "red"], 3: ["all", "blue"], 4: ["all"], 5: ["all", "blue", "red"]}
+    pairs = [(1, "x"), (1, "y"), (2, "x"), (3, "y"), (4, "z"), (5, "y"), (5, "y")]
+    tokens = spark.createDataFrame(list(words.items()), "page_id long, tokens array<string>")
+    vocab = P.vocabulary(tokens, min_doc_freq=2)
+    got = {r.term: r for r in P.term_relevance(spark.createDataFrame(pairs, "page_id long, tag string"), tokens, vocab).collect()}
+    pairs, tags = set(pairs), Counter(t for _, t in set(pairs))
+    assert got.keys() == {"all", "red", "blue"} and got["all"].information == 0.0
+    for term, row in got.items():
+        cases = Counter((term in words[p], t) for p, t in pairs)
+        held = sum(n for (h, _), n in cases.items() if h)
+        share = lambda h: (held if h else len(pairs) - held) / len(pairs)
+        bits = sum(n / len(pairs) * math.log2(n / len(pairs) / (share(h) * tags[t] / len(pairs))) for (h, t), n in cases.items())
+        assert row.examples == held and row.information == pytest.approx(bits, abs=1e-12)
+        assert row.top_tag == min(tags, key=lambda t: (-cases[True, t] / tags[t], t))
+
+
+def test_relevance_covers_the_vocabulary(spark, odd):
+    rows = pages.term_tag_relevance(spark, odd).collect()
+    assert {r.term for r in rows} == {r.term for r in pages.page_vocabulary(spark, odd).collect()}
+    assert len({r.term for r in rows}) == len(rows) and max(r.information for r in rows) > 0.1

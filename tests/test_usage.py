@@ -24,6 +24,7 @@ ORACLES = [
     ("hourly_usage_merge", usage.HOURLY_USAGE_MERGE_SQL),
     ("alert_stream_batch_diff", usage.ALERT_STREAM_BATCH_DIFF_SQL),
     ("household_alert_rates", usage.HOUSEHOLD_ALERT_RATES_SQL),
+    ("usage_forecast", usage.USAGE_FORECAST_SQL),
     ("alert_incidents", usage.ALERT_INCIDENTS_SQL),
 ]
 
@@ -33,7 +34,7 @@ def test_matches_duckdb(spark, sf, name, sql):
     assert assert_same(getattr(usage, name)(spark, sf), sql, sf) > 0
 
 
-@pytest.mark.parametrize("name,sql", [*ORACLES[2:6], ORACLES[-1]], ids=[o[0] for o in [*ORACLES[2:6], ORACLES[-1]]])
+@pytest.mark.parametrize("name,sql", [*ORACLES[2:6], *ORACLES[-2:]], ids=[o[0] for o in [*ORACLES[2:6], *ORACLES[-2:]]])
 def test_matches_duckdb_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(usage, name)(spark, odd), sql, odd)
 
@@ -150,3 +151,25 @@ def test_merge_is_idempotent(spark, sf):
     twice = U.merge_hours(u.unionByName(u))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.groupBy("house_id", "household_id", "usage_date", "usage_hour").count().where(F.col("count") > 1).count() == 0
+
+
+def test_forecasts_beat_the_latest_value(spark, sf):
+    """Against the household's latest value at that hour delivered before the day, as a plain statement finds it."""
+    latest = duckdb_rows("""
+        WITH k AS (SELECT DISTINCT * FROM hourly_usage WHERE consumption IS NOT NULL AND NOT isnan(consumption))
+        SELECT a.house_id, a.household_id, a.usage_date, a.usage_hour, arg_max(b.consumption, b.usage_date) AS latest
+        FROM k a JOIN k b ON a.house_id = b.house_id AND a.household_id = b.household_id AND a.usage_hour = b.usage_hour
+             AND b.usage_date < a.usage_date AND (b.loaded_at AT TIME ZONE 'UTC') < a.usage_date GROUP BY ALL""", sf)
+    plain = {(r.house_id, r.household_id, r.usage_date.date(), r.usage_hour): r.latest for r in latest.itertuples()}
+    rows = [r for r in usage.usage_forecast(spark, sf).collect() if r.consumption is not None and tuple(r[:4]) in plain]
+    assert sum(abs(r.forecast - r.consumption) for r in rows) < 0.9 * sum(abs(plain[tuple(r[:4])] - r.consumption) for r in rows)
+
+
+def test_late_values_change_no_earlier_forecast(spark):
+    """A value loaded at midnight counts from the next day on; an hour never seen takes the day's other hours."""
+    at = lambda day, hour=5: dt.datetime(2026, 1, day, hour, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, dt.date(2026, 1, 1), 3, 10.0, at(1)), (1, 1, dt.date(2026, 1, 2), 3, 30.0, at(2)), (1, 1, dt.date(2026, 1, 1), 4, float("nan"), at(1)),
+            (1, 1, dt.date(2026, 1, 1), 5, 90.0, at(3, 0))]
+    got = {(r.usage_date.day, r.usage_hour): (r.consumption, r.forecast) for r in U.forecast_hours(spark.createDataFrame(rows, HOURLY_USAGE)).collect()}
+    assert sorted({day for day, _ in got}) == [2, 3] and len(got) == 48
+    assert got[2, 3] == (30.0, 10.0) and got[3, 3] == (None, 20.0) and got[3, 5] == (None, 20.0) and got[2, 4] == (None, 10.0)
