@@ -8,6 +8,7 @@ jobs decode predictions with the training numbering.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -21,6 +22,15 @@ MAX_ITER = 20
 REG_PARAM = 0.3
 
 
+class Settings(NamedTuple):
+    """Most terms kept, fewest training pages with a term, strength of regularisation and its L1 part."""
+
+    vocab_size: int = P.VOCAB_SIZE
+    min_pages: int = P.MIN_DOC_FREQ
+    penalty: float = REG_PARAM
+    l1_share: float = 0.0
+
+
 @dataclass
 class PageClassifier:
     features: PipelineModel
@@ -49,13 +59,13 @@ class PageClassifier:
         return decode.transform(scored).drop("_text", "_raw_tokens", "tokens", "features", "rawPrediction", "probability", "prediction")
 
 
-def regression(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> LogisticRegression:
+def regression(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, l1_share: float = 0.0) -> LogisticRegression:
     """The classifier's unfitted regression, from ``features`` to ``label``."""
-    return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0, family="multinomial", featuresCol="features", labelCol="label")
+    return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=l1_share, family="multinomial", featuresCol="features", labelCol="label")
 
 
 def fit_page_classifier(train: DataFrame, vocab_terms: list[str], tag_labels: list[str],
-                        max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> PageClassifier:
+                        max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, l1_share: float = 0.0) -> PageClassifier:
     """Fits the classifier on ``train`` rows with ``text`` and ``tag``.
 
     ``vocab_terms`` and ``tag_labels`` are the ordered vocabulary and label
@@ -67,4 +77,4 @@ def fit_page_classifier(train: DataFrame, vocab_terms: list[str], tag_labels: li
     indexer = StringIndexerModel.from_labels(tag_labels, inputCol="tag", outputCol="label", handleInvalid="error")
     features = PipelineModel(stages=[tok, stop, vectorizer, indexer])
     staged = features.transform(train.withColumn("_text", F.coalesce(F.col("text"), F.lit(""))))
-    return PageClassifier(features, regression(max_iter, reg_param).fit(staged.select("features", "label")))
+    return PageClassifier(features, regression(max_iter, reg_param, l1_share).fit(staged.select("features", "label")))

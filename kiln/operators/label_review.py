@@ -31,6 +31,16 @@ def terms_of_others(counts: DataFrame, fold: int) -> DataFrame:
     return counts.groupBy("term").agg(own("doc_freq").alias("doc_freq"), own("term_count").alias("term_count"))
 
 
+def deal_folds(tokens: DataFrame, folds: int) -> tuple[DataFrame, list[int]]:
+    """``tokens`` with a ``fold`` per page, and the folds in use: at least two unless there is only one page."""
+    several = tokens.limit(2).count() > 1
+    for seed in count(P.SPLIT_SEED):  # a handful of pages could all fall into one fold
+        dealt = tokens.withColumn("fold", P.hash_fold(F.col("page_id"), seed, folds))
+        used = sorted(r.fold for r in dealt.select("fold").distinct().collect())
+        if len(used) > 1 or not several:
+            return dealt, used
+
+
 def review_labels(examples: DataFrame, tokens: DataFrame, folds: int = 5) -> DataFrame:
     """``suggested`` tag and ``tag_probability`` for every example (distinct ``page_id`` and ``tag``).
 
@@ -39,13 +49,8 @@ def review_labels(examples: DataFrame, tokens: DataFrame, folds: int = 5) -> Dat
     """
     spark = examples.sparkSession
     tokens = write_table(spark, tokens.withColumn("tokens", F.coalesce("tokens", F.array())), "review-tokens")
-    several = tokens.limit(2).count() > 1
-    for seed in count(P.SPLIT_SEED):  # a handful of pages could all fall into one fold
-        dealt = tokens.withColumn("fold", P.hash_fold(F.col("page_id"), seed, folds))
-        used = sorted(r.fold for r in dealt.select("fold").distinct().collect())
-        if len(used) > 1 or not several:
-            break
-    if not several:
+    dealt, used = deal_folds(tokens, folds)
+    if len(used) < 2:
         return examples.select("page_id", "tag", F.lit(None).cast("string").alias("suggested"), F.lit(0.0).alias("tag_probability"))
     counts = write_table(spark, fold_terms(dealt), "review-terms")
     labelled = write_table(spark, examples.join(dealt, "page_id"), "review-examples")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.html import register_html_functions
 from kiln.operators import metrics as X
 from kiln.operators import pages as P
-from kiln.operators.classify import MAX_ITER, REG_PARAM, PageClassifier, fit_page_classifier
+from kiln.operators.classify import MAX_ITER, PageClassifier, Settings, fit_page_classifier
 from kiln.operators.label_review import review_labels
+from kiln.operators.tuning import CANDIDATES, cross_accuracy
 from kiln.session import new_work_dir
 from kiln.sources.files import write_csv, write_table
 from kiln.sources.models import is_complete, mark_complete, model_folder
@@ -104,29 +107,29 @@ def _text_of(pages: DataFrame, ids: DataFrame) -> DataFrame:
     return P.page_text(pages.join(ids.select("page_id").distinct(), on="page_id", how="left_semi"))
 
 
-def page_model(spark: SparkSession, folder: str, model_path: str | None = None) -> str:
+def page_model(spark: SparkSession, folder: str, model_path: str | None = None, chosen: Settings = Settings()) -> str:
     """The folder of the page classifier; it is trained only if none is saved for these tables and settings.
 
     Only the vocabulary (capped) and the tag list reach the driver.
     """
     settings = {
-        "max_iter": MAX_ITER, "reg": REG_PARAM, "vocabulary": P.VOCAB_SIZE, "pages": P.MIN_DOC_FREQ,
+        "max_iter": MAX_ITER, **chosen._asdict(),
         "stop_words": P.STOP_WORDS, "tokens": P.TOKEN_PATTERN, "split": [P.SPLIT_SEED, P.TRAIN_SHARE]}
     path = model_path or model_folder(spark, "page-classifier", [table_path(folder, "web_pages"), table_path(folder, "page_labels")], settings)
     if not is_complete(spark, path):
         pages = _pages(spark, folder)
         train = P.examples(pages, _labels(spark, folder), "train")
         texts = write_table(spark, _text_of(pages, train), "page-train")
-        vocab = [r.term for r in P.vocabulary(P.tokenize(texts)).orderBy("term_index").collect()]
+        vocab = [r.term for r in P.vocabulary(P.tokenize(texts), chosen.vocab_size, chosen.min_pages).orderBy("term_index").collect()]
         tags = [r.tag for r in P.tag_index(train).orderBy("tag_index").collect()]
-        fit_page_classifier(train.join(texts, on="page_id"), vocab, tags).save(path)
+        fit_page_classifier(train.join(texts, on="page_id"), vocab, tags, reg_param=chosen.penalty, l1_share=chosen.l1_share).save(path)
         mark_complete(spark, path)
     return path
 
 
-def train_page_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> tuple[str, DataFrame]:
+def train_page_classifier(spark: SparkSession, folder: str, model_path: str | None = None, chosen: Settings = Settings()) -> tuple[str, DataFrame]:
     """The model folder and ``(page_id, tag, predicted)`` for every holdout example."""
-    path, pages = page_model(spark, folder, model_path), _pages(spark, folder)
+    path, pages = page_model(spark, folder, model_path, chosen), _pages(spark, folder)
     holdout = P.examples(pages, _labels(spark, folder), "holdout")
     scored = PageClassifier.load(path).predict(holdout.join(_text_of(pages, holdout), on="page_id"))
     return path, scored.select("page_id", "tag", "predicted")
@@ -193,6 +196,26 @@ def page_label_review(spark: SparkSession, folder: str) -> DataFrame:
     return review_labels(labelled, P.tokenize(_text_of(pages, labelled)).select("page_id", "tokens"))
 
 
+def page_classifier_tuning(spark: SparkSession, folder: str, candidates: Sequence[Settings] = CANDIDATES) -> DataFrame:
+    """Accuracy of every candidate setting on training pages it never saw; the classifier with the best one is saved.
+
+    Among equal accuracies the first candidate is chosen. Only the chosen and
+    the usual settings are then scored on the holdout, which plays no part in the choice.
+    """
+    pages = _pages(spark, folder)
+    train = P.examples(pages, _labels(spark, folder), "train").select("page_id", "tag")
+    accuracy = cross_accuracy(train, P.tokenize(_text_of(pages, train)).select("page_id", "tokens"), candidates)
+    best = max(candidates, key=lambda s: accuracy[s] or 0.0)
+    on_holdout = {}
+    if accuracy[best] is not None:
+        for chosen in {best, Settings()}:
+            right = F.avg((F.col("tag") == F.col("predicted")).cast("double")).alias("share")
+            on_holdout[chosen] = train_page_classifier(spark, folder, chosen=chosen)[1].agg(right).first().share
+    return spark.createDataFrame(
+        [(*s, accuracy[s], s == best, on_holdout.get(s)) for s in candidates],
+        "vocab_size int, min_pages int, penalty double, l1_share double, accuracy double, chosen boolean, holdout_accuracy double")
+
+
 def page_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support per tag on the holdout."""
     holdout = page_classifier_train(spark, folder)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import pages as P
+from kiln.operators.classify import Settings
 from kiln.operators.label_review import fold_terms, review_labels, terms_of_others
+from kiln.operators.tuning import cross_accuracy
 from kiln.plans import pages
 from kiln.sources.tables import read_table
 
@@ -48,3 +51,20 @@ def test_requests_are_scored_without_training_again(spark, sf, monkeypatch):
     read = []
     monkeypatch.setattr(pages, "_labels", lambda *a: read.append(a))
     assert sorted(pages.page_tag_predictions(spark, sf).collect()) == sorted(first) and not read
+
+
+def test_tuning_finds_the_settings_that_tag_unseen_pages(spark, data_root):
+    """A penalty too strong to learn anything loses; the best settings' classifier is saved and scored on the holdout."""
+    folder = f"{data_root}/sf0.01"
+    candidates = [Settings(penalty=1e6), Settings()]
+    rows = {r.penalty: r for r in pages.page_classifier_tuning(spark, folder, candidates).collect()}
+    assert rows[0.3].chosen and not rows[1e6].chosen and rows[0.3].accuracy > rows[1e6].accuracy
+    own = pages.page_classifier_train(spark, folder).collect()
+    assert rows[0.3].holdout_accuracy == pytest.approx(sum(r.tag == r.predicted for r in own) / len(own))
+    assert rows[1e6].holdout_accuracy is None
+
+
+def test_one_page_cannot_be_judged(spark):
+    example = spark.createDataFrame([(1, "news")], "page_id long, tag string")
+    tokens = spark.createDataFrame([(1, ["word"])], "page_id long, tokens array<string>")
+    assert set(cross_accuracy(example, tokens).values()) == {None}
