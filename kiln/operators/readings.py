@@ -7,11 +7,11 @@ day (or by id range) so that a busy household never becomes one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.keys import epoch_date, hour_key, slot_start
-from kiln.operators.series import expand_range, one_per_key, with_previous, with_running_sums
+from kiln.operators.series import expand_range, explode_range, one_per_key, with_previous, with_running_sums
 
 HOUSEHOLD = ["house_id", "household_id"]
 MINUTE = 60
@@ -60,6 +60,19 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def with_previous_epoch(readings: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
+    """Distinct readings with ``prev_epoch``, the epoch of the household's reading before them in time."""
+    r = readings.select(*HOUSEHOLD, "reading_id", "epoch", "value")
+    day = F.floor(F.col("epoch") / bucket_seconds)
+    return with_previous(r, HOUSEHOLD, ["epoch", "reading_id"], ["epoch"], day, unique=["reading_id"])
+
+
+def _slots_between(step: int) -> Column:
+    """Whole ``step`` slots strictly between the slots of a reading and the one before it."""
+    slots = (slot_start("epoch", step) - slot_start("prev_epoch", step)) / step - 1
+    return F.greatest(slots, F.lit(0)).cast("long")
+
+
 def reading_gaps(readings: DataFrame, step: int = MINUTE, bucket_seconds: int = DAY) -> DataFrame:
     """Consecutive reading pairs per household whose epochs are not ``step`` apart.
 
@@ -67,18 +80,9 @@ def reading_gaps(readings: DataFrame, step: int = MINUTE, bucket_seconds: int =
     ``missing_slots``, the whole ``step`` slots strictly between the two
     readings' slots.
     """
-    r = distinct_readings(readings, fill=None).select(*HOUSEHOLD, "reading_id", "epoch")
-    paired = with_previous(
-        r, HOUSEHOLD, ["epoch", "reading_id"], ["epoch"], F.floor(F.col("epoch") / bucket_seconds)
-    )
     delta = F.col("epoch") - F.col("prev_epoch")
-    slot_gap = (slot_start("epoch", step) - slot_start("prev_epoch", step)) / step - 1
-    return paired.where(F.col("prev_epoch").isNotNull() & (delta != step)).select(
-        *HOUSEHOLD,
-        "prev_epoch",
-        "epoch",
-        delta.alias("delta_s"),
-        F.greatest(slot_gap, F.lit(0)).cast("long").alias("missing_slots"),
+    return with_previous_epoch(readings, bucket_seconds).where(delta != step).select(
+        *HOUSEHOLD, "prev_epoch", "epoch", delta.alias("delta_s"), _slots_between(step).alias("missing_slots")
     )
 
 
@@ -89,41 +93,19 @@ def gap_summary(readings: DataFrame, step: int = MINUTE) -> DataFrame:
     slots skipped between consecutive readings, so no distinct count over
     every slot is needed.
     """
-    r = distinct_readings(readings, fill=None)
-    per_household = r.groupBy(*HOUSEHOLD).agg(
+    missing = F.when(F.col("prev_epoch").isNotNull(), _slots_between(step)).otherwise(0)
+    slots = ((slot_start("last_epoch", step) - slot_start("first_epoch", step)) / step + 1).cast("long")
+    return with_previous_epoch(readings).groupBy(*HOUSEHOLD).agg(
         F.min("epoch").alias("first_epoch"),
         F.max("epoch").alias("last_epoch"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.sum(missing).alias("missing_slots"),
+        F.count_if(missing > 0).alias("gaps"),
+    ).select(
+        *HOUSEHOLD, "first_epoch", "last_epoch", "readings", "null_values", slots.alias("slots"),
+        (slots - F.col("missing_slots")).alias("occupied_slots"), "missing_slots", "gaps",
     )
-    gaps = reading_gaps(readings, step).groupBy(*HOUSEHOLD).agg(
-        F.sum("missing_slots").alias("missing_slots"),
-        F.count_if(F.col("missing_slots") > 0).alias("gaps"),
-    )
-    slots = ((slot_start("last_epoch", step) - slot_start("first_epoch", step)) / step + 1).cast("long")
-    return (
-        per_household.join(gaps, on=HOUSEHOLD, how="left")
-        .withColumns({
-            "missing_slots": F.coalesce("missing_slots", F.lit(0)).cast("long"),
-            "gaps": F.coalesce("gaps", F.lit(0)).cast("long"),
-            "slots": slots,
-        })
-        .select(
-            *HOUSEHOLD, "first_epoch", "last_epoch", "readings", "null_values", "slots",
-            (F.col("slots") - F.col("missing_slots")).alias("occupied_slots"), "missing_slots", "gaps",
-        )
-    )
-
-
-def missing_slots(readings: DataFrame, step: int, bucket_seconds: int) -> DataFrame:
-    """``(house_id, household_id, epoch)`` for every empty ``step`` slot between a
-    household's first and last occupied slot."""
-    slots = readings.select(*HOUSEHOLD, slot_start("epoch", step).alias("slot")).distinct()
-    paired = with_previous(slots, HOUSEHOLD, ["slot"], ["slot"], F.floor(F.col("slot") / bucket_seconds))
-    gaps = paired.where(F.col("slot") - F.col("prev_slot") > step)
-    return expand_range(
-        gaps, F.col("prev_slot") + step, F.col("slot") - step, step, "epoch"
-    ).select(*HOUSEHOLD, "epoch")
 
 
 def house_outages(readings: DataFrame, step: int = MINUTE, bucket_seconds: int = DAY) -> DataFrame:
@@ -151,19 +133,28 @@ def house_outages(readings: DataFrame, step: int = MINUTE, bucket_seconds: int =
         ((F.col("slot") - F.col("prev_slot")) / step - 1).cast("long").alias("minutes"), F.col("prev_active").alias("households"))
 
 
-def fill_gaps(readings: DataFrame, step: int = MINUTE, fill: float = 0.0, bucket_seconds: int | None = None) -> DataFrame:
+def _with_fills(readings: DataFrame, kept: Column, start: Column, stop: Column, step: int, fill: float) -> DataFrame:
+    """Each reading that is ``kept``, and a ``fill`` row for every ``step`` from ``start`` to ``stop``; none where these are null.
+
+    Columns: household keys, ``epoch``, ``value`` (null becomes ``fill``) and ``filled``.
+    """
+    chunks, slots = explode_range(start, stop, step)
+    itself = F.when(kept, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
+    own = F.col("_chunk").isNull()
+    rows = readings.withColumn("_chunk", F.explode(F.concat(itself, chunks)))
+    return rows.withColumn("_at", F.explode(F.when(own, F.array("epoch")).otherwise(slots))).select(
+        *HOUSEHOLD, F.col("_at").alias("epoch"), F.coalesce(F.when(own, F.col("value")), F.lit(float(fill))).alias("value"), (~own).alias("filled"))
+
+
+def fill_gaps(readings: DataFrame, step: int = MINUTE, fill: float = 0.0, bucket_seconds: int = DAY) -> DataFrame:
     """Distinct readings plus one ``fill`` row per empty ``step`` slot inside each household's span.
 
     Columns: household keys, ``epoch``, ``value``, ``filled``. Readings are
     kept as they are, repeated and off-grid epochs included; slots are
     ``floor(epoch/step)*step`` and filling never crosses households.
     """
-    bucket_seconds = bucket_seconds or max(DAY, step * 720)
-    r = distinct_readings(readings, fill=fill).select(*HOUSEHOLD, "epoch", "value")
-    imputed = missing_slots(r, step, bucket_seconds).select(
-        *HOUSEHOLD, "epoch", F.lit(float(fill)).alias("value"), F.lit(True).alias("filled")
-    )
-    return r.withColumn("filled", F.lit(False)).unionByName(imputed)
+    paired = with_previous_epoch(readings, bucket_seconds)
+    return _with_fills(paired, F.lit(True), slot_start("prev_epoch", step) + step, slot_start("epoch", step) - step, step, fill)
 
 
 def fill_gaps_legacy(readings: DataFrame, step: int = MINUTE, fill: float = 0.0, id_bucket: int = 1 << 16) -> DataFrame:
@@ -174,19 +165,12 @@ def fill_gaps_legacy(readings: DataFrame, step: int = MINUTE, fill: float = 0.0,
     ``ceil(|epoch - e| / step)`` fill rows at ``e, e+step, ...`` and is itself
     dropped. Backward times therefore add rows forward from ``e``.
     """
-    r = distinct_readings(readings, fill=fill).select(*HOUSEHOLD, "reading_id", "epoch", "value")
-    paired = with_previous(r, HOUSEHOLD, ["reading_id"], ["epoch"], F.floor(F.col("reading_id") / id_bucket))
+    r = readings.select(*HOUSEHOLD, "reading_id", "epoch", "value")
+    paired = with_previous(r, HOUSEHOLD, ["reading_id"], ["epoch"], F.floor(F.col("reading_id") / id_bucket), unique=["reading_id"])
     expected = F.col("prev_epoch") + step
-    kept = paired.where(F.col("prev_epoch").isNull() | (F.col("epoch") == expected)).select(
-        *HOUSEHOLD, "epoch", "value", F.lit(False).alias("filled")
-    )
-    missed = paired.where(F.col("prev_epoch").isNotNull() & (F.col("epoch") != expected)).withColumn(
-        "_n", F.ceil(F.abs(F.col("epoch") - expected) / step)
-    )
-    zeros = expand_range(
-        missed.withColumn("_e", expected), F.col("_e"), F.col("_e") + (F.col("_n") - 1) * step, step, "_z"
-    ).select(*HOUSEHOLD, F.col("_z").alias("epoch"), F.lit(float(fill)).alias("value"), F.lit(True).alias("filled"))
-    return kept.unionByName(zeros)
+    missed = F.ceil(F.abs(F.col("epoch") - expected) / step)
+    kept = F.col("prev_epoch").isNull() | (F.col("epoch") == expected)
+    return _with_fills(paired, kept, expected, expected + (missed - 1) * step, step, fill)
 
 
 def published_readings(readings: DataFrame, step: int = MINUTE) -> DataFrame:

@@ -56,6 +56,7 @@ def with_previous(
     carry: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    unique: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
@@ -65,12 +66,16 @@ def with_previous(
     bucket is windowed on its own; the first row of a bucket takes the last
     row of the key's previous non-empty bucket, found from one summary row
     per bucket. The first row of a key gets nulls.
+
+    Rows alike in the ``unique`` columns are copies of one row and count once.
+    They are dropped where their bucket is sorted, so one shuffle serves both.
     """
     b = "_bucket"
     part = [*keys, b]
     staged = df.withColumn(b, bucket)
     w = Window.partitionBy(*part).orderBy(*order)
-    inner = staged.withColumns(
+    rows = one_per_key(staged.repartition(*part), [*part, *unique]) if unique else staged
+    inner = rows.withColumns(
         {"_first": F.lag(F.lit(1)).over(w).isNull()} | {f"_lag_{c}": F.lag(c).over(w) for c in carry}
     )
     last = staged.groupBy(*part).agg(

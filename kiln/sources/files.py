@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,17 +39,45 @@ def stream_csv(spark: SparkSession, path: str, schema: T.StructType, header: boo
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False, mode: str = "overwrite") -> str:
-    """Write CSV; ``single_file`` funnels the rows into one part file for hand-off.
+def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> str:
+    """Write CSV to the folder ``path``, replacing what is there. The sort of ``df`` is kept.
 
-    One part means one writing task, so use it only for results that are
-    already small (submission files, reports). The sort of ``df`` is kept.
+    With ``single_file`` the folder holds one file for hand-off. Its rows are
+    still sorted and written in parallel; only the finished parts are then
+    copied one after the other, a few megabytes at a time.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", header).option("quote", '"').option("escape", '"').csv(path)
+    df.write.mode("overwrite").option("header", header and not single_file).option("quote", '"').option("escape", '"').csv(path)
+    if single_file:
+        _join_parts(df.sparkSession, path, df.columns if header else [])
     return path
 
 
+def _join_parts(spark: SparkSession, path: str, header: list[str]) -> None:
+    """Turns the part files just written to ``path`` into one, under the names in ``header``."""
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    folder = hadoop.fs.Path(path)
+    files = folder.getFileSystem(conf)
+    parts = sorted((f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    joined = hadoop.fs.Path(folder, "_joined")  # readers skip names that start with an underscore
+    out = files.create(joined, True)
+    try:
+        if header:
+            line = io.StringIO()
+            csv.writer(line, lineterminator="\n").writerow(header)
+            out.write(bytearray(line.getvalue().encode()))
+        for part in parts:
+            rows = files.open(part)
+            try:
+                hadoop.io.IOUtils.copyBytes(rows, out, 4 << 20, False)
+            finally:
+                rows.close()
+    finally:
+        out.close()
+    for part in parts:
+        files.delete(part, False)
+    files.rename(joined, hadoop.fs.Path(folder, "part-00000.csv"))
+
+
 def write_table(spark: SparkSession, df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under a fresh folder of the shared root and read it back.
 

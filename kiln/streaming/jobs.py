@@ -171,9 +171,7 @@ def read_usage_merge(spark: SparkSession, table: str) -> DataFrame:
 def history_alert_rows(usage: DataFrame) -> DataFrame:
     """Type 1 alerts of an hourly-usage stream: household and hour of day, in delivery order."""
     staged = usage.withColumn("_day", F.unix_date("usage_date").cast("long"))
-    return score_stream(
-        staged, HOUSEHOLD, ["loaded_at", "usage_date"], ["_day"], "consumption", USAGE_ALERT, within=["usage_hour"]
-    )
+    return score_stream(staged, HOUSEHOLD, ["loaded_at", "usage_date"], ["usage_hour"], "_day", "consumption", USAGE_ALERT)
 
 
 def start_peer_alerts(
@@ -245,7 +243,7 @@ def with_alert_id(alerts: DataFrame) -> DataFrame:
 def hourly_history_alert_rows(hourly: DataFrame) -> DataFrame:
     """Type 1 alerts of a stream of hourly means keyed by ``hour_start``."""
     staged = hourly.withColumns({"_hod": hour_of("hour_start"), "_day": F.unix_date(date_of("hour_start")).cast("long")})
-    return score_stream(staged, HOUSEHOLD, ["hour_start"], ["_day"], "consumption", HOURLY_ALERT, within=["_hod"])
+    return score_stream(staged, HOUSEHOLD, ["hour_start"], ["_hod"], "_day", "consumption", HOURLY_ALERT)
 
 
 def start_hourly_peer_alerts(hourly: DataFrame, out: str) -> DataStreamWriter:

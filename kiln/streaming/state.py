@@ -1,23 +1,26 @@
-"""Per-key stateful stream operators, as ``applyInPandasWithState`` handlers.
+"""Per-key stateful stream operators.
 
 Every handler sorts a key's rows of one micro-batch into arrival order
 before it touches state, so results do not depend on how rows were split
 into Arrow chunks. State is small and fixed per key (counts, sums, the last
-slot or id), except the set of members already scored, which a group needs
-to skip re-delivered copies.
+slot or id), except the members already scored, which a group needs to skip
+re-delivered copies.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kiln.session import ROCKSDB, STATE_STORE_KEY
+
 FILL_STATE = T.StructType([T.StructField("last_slot", T.LongType())])
 
 FILLED = T.StructType([
@@ -28,7 +31,8 @@ FILLED = T.StructType([
     T.StructField("filled", T.BooleanType()),
 ])
 
-SCORE_STATE = T.StructType([T.StructField("book", T.StringType())])
+SCORED = "n long, total decimal(38,0), squares decimal(38,0), members array<long>"
+
 
 def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [c for c in chunks if len(c)]
@@ -85,65 +89,66 @@ def fill_stream(readings: DataFrame, step: int = 60, fill: float = 0.0) -> DataF
     return drop_replays(readings).groupBy("house_id", "household_id").applyInPandasWithState(handler, FILLED, FILL_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+class RunningScores(StatefulProcessor):
+    """Scores a key's values one by one; a map holds the running totals and the scored members of each of its groups.
+
+    A value reads and writes only the entry of its own group.
+    """
+
+    def __init__(self, rows: T.StructType, arrival: Sequence[str], within: Sequence[str], member: str, value: str, output: T.StructType, scale: int):
+        self.entry = T.StructType([rows[c] for c in within])
+        self.arrival, self.member, self.value, self.scale = list(arrival), member, value, scale
+        self.columns = [f.name for f in output.fields if f.name != "alert"]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.groups = handle.getMapState("groups", self.entry, SCORED)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        given = sorted((r for r in rows if r[self.value] is not None), key=lambda r: [r[c] for c in self.arrival])
+        groups = {}
+        for r in given:
+            entry = tuple(r[c] for c in self.entry.names)
+            if entry not in groups:
+                n, total, squares, members = self.groups.getValue(entry) or (0, 0, 0, [])
+                groups[entry] = n, int(total), int(squares), set(members)
+            n, total, squares, members = groups[entry]
+            if r[self.member] in members:
+                continue
+            members.add(r[self.member])
+            x = int(round(r[self.value] * self.scale))
+            n, total, squares = n + 1, total + x, squares + x * x
+            groups[entry] = n, total, squares, members
+            yield Row(**{c: r[c] for c in self.columns}, alert=int((n * x - total) ** 2 > n * squares - total * total))
+        for entry, (n, total, squares, members) in groups.items():
+            self.groups.updateValue(entry, (n, Decimal(total), Decimal(squares), sorted(members)))
+
+
 def score_stream(
     rows: DataFrame,
     group: Sequence[str],
     arrival: Sequence[str],
-    member: Sequence[str],
+    within: Sequence[str],
+    member: str,
     value: str,
     output: T.StructType,
     scale: int = 1000,
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """Scores each arriving value against its group's earlier arrivals plus itself.
 
     ``alert`` is 1 when ``|x - m| > s`` over those values, decided in exact
-    integers (values scaled by ``scale``); ``member`` columns identify a
+    integers (values scaled by ``scale``); the ``member`` number identifies a
     row within its group, and a member already scored is skipped. Rows are
     taken in ``arrival`` order within each micro-batch; later alerts never
     change earlier ones. Output columns are those of ``output``, whose last
     column is ``alert``.
 
-    State is keyed by ``group`` with one running entry per value of the
-    ``within`` columns, so a group of the test is ``group + within``; a
-    coarser state key means fewer handler calls per micro-batch. A key must
-    stay small, like one household: its rows are handled together.
-    """
-    columns = [f.name for f in output.fields if f.name != "alert"]
-    member, within = list(member), list(within)
+    A group of the test is ``group + within``. State is keyed by ``group``, with
+    an entry per value of the ``within`` columns: a coarser key means fewer
+    handler calls per micro-batch. A key must stay small, like one household:
+    its rows are handled together.
 
-    def handler(key, chunks, state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _concat(chunks)
-        if pdf.empty:
-            return
-        book = json.loads(state.get[0]) if state.exists else {}
-        pdf = pdf[pdf[value].notna()].sort_values(list(arrival), kind="stable")
-        ids = ["_".join(map(str, m)) for m in zip(*[pdf[c].tolist() for c in member])]
-        subs = [json.dumps(t) for t in zip(*[pdf[c].tolist() for c in within])] if within else ["[]"] * len(pdf)
-        entries = {}
-        alerts, keep = [], []
-        for i, (sub, mid, v) in enumerate(zip(subs, ids, pdf[value].tolist())):
-            e = entries.get(sub)
-            if e is None:
-                n, total, squares, seen = book.get(sub, [0, "0", "0", []])
-                e = entries[sub] = [n, int(total), int(squares), set(seen)]
-            if mid in e[3]:
-                continue
-            e[3].add(mid)
-            x = int(round(v * scale))
-            e[0] += 1
-            e[1] += x
-            e[2] += x * x
-            n, total, squares = e[0], e[1], e[2]
-            d = n * x - total
-            alerts.append(1 if d * d > n * squares - total * total else 0)
-            keep.append(i)
-        for sub, (n, total, squares, seen) in entries.items():
-            book[sub] = [n, str(total), str(squares), sorted(seen)]
-        state.update((json.dumps(book),))
-        if keep:
-            out = pdf.iloc[keep][columns].copy()
-            out["alert"] = np.array(alerts, dtype=np.int32)
-            yield out
-
-    return rows.groupBy(*group).applyInPandasWithState(handler, output, SCORE_STATE, "append", GroupStateTimeout.NoTimeout)
+    Keeping state in maps needs the RocksDB state store, which is set for the session.
+    """
+    rows.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB)
+    scores = RunningScores(rows.schema, arrival, within, member, value, output, scale)
+    return rows.groupBy(*group).transformWithState(scores, output, "append", "none")

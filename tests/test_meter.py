@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import readings as R
 from kiln.plans import meter
-from kiln.sources.tables import READINGS
+from kiln.sources.tables import READINGS, read_table
 from oracle import assert_same
 
 T0 = 1377986400  # 2013-08-31 22:00:00 UTC
@@ -153,3 +153,11 @@ def test_active_households_within_five_percent(spark, sf):
         est, rows = got[r.d]
         assert rows == r.n
         assert abs(est - r.h) <= 0.05 * r.h
+
+
+def test_gaps_and_filling_shuffle_the_readings_once(spark, sf, capsys):
+    # One more exchange holds a row per household and day, and the summary's third one row per household.
+    for job, exchanges in ((R.reading_gaps, 2), (R.gap_summary, 3), (R.fill_gaps, 2), (R.fill_gaps_legacy, 2)):
+        job(read_table(spark, sf, "readings")).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == exchanges, job

@@ -28,6 +28,16 @@ def test_pages_round_trip_through_multiline_csv(spark, odd, tmp_path):
     assert back.where(F.col("html").contains("\n")).count() > 0
 
 
+@pytest.mark.parametrize("rows", [0, 5000])
+def test_single_csv_is_in_order_and_written_in_parallel(spark, tmp_path, rows):
+    numbers = spark.range(rows).select((F.col("id") * 7919 % 5000).alias("n"), F.lit('a "quoted", text').alias("odd, name"))
+    path = write_csv(numbers.repartition(6).orderBy("n"), str(tmp_path / "out"), single_file=True)
+    file, = (tmp_path / "out").glob("*.csv")
+    lines = file.read_text().splitlines()
+    assert lines[0] == 'n,"odd, name"' and [int(line.split(",")[0]) for line in lines[1:]] == list(range(rows))
+    assert read_csv(spark, path, numbers.schema, multiline=True).where(F.col("odd, name") == 'a "quoted", text').count() == rows
+
+
 def test_articles_round_trip_one_json_file_each(spark, sf, tmp_path):
     articles = read_table(spark, sf, "annotated_articles")
     folder = tmp_path / "articles"
