@@ -19,20 +19,34 @@ from pyspark.sql import functions as F
 #: N-grams are hashed into this many bits.
 BITS = 1 << 14
 BATCH_TEXTS = 256
+#: Characters whose n-grams are hashed at once, at some thirty bytes each; longer texts take several turns.
+BLOCK_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
 def presence(texts: list[str]) -> np.ndarray:
     """One row of n-gram bits per text, scaled to length 1; zero for an empty text."""
-    seen = np.zeros((len(texts), BITS), bool)
-    texts = [t.lower() for t in texts]
-    joined = "".join(texts)
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    row, ends = np.repeat(np.arange(len(texts), dtype=np.int32) * BITS, lengths), np.cumsum(lengths)
+    seen, block, size = np.zeros((len(texts), BITS), bool), [], 0
+    for row, text in enumerate(map(str.lower, texts)):
+        for start in range(0, len(text), BLOCK_CHARS):
+            block.append((row, text[start : start + BLOCK_CHARS + 2]))  # two more, for the n-grams across the cut
+            size += len(block[-1][1])
+            if size >= BLOCK_CHARS:
+                _mark(seen, block)
+                block, size = [], 0
+    _mark(seen, block)
+    rows = seen.astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+
+
+def _mark(seen: np.ndarray, block: list[tuple[int, str]]) -> None:
+    """Sets the bits of all n-grams in a block of pieces of text, each with the row it belongs to."""
+    points = np.frombuffer("".join(piece for _, piece in block).encode("utf-32-le"), "<u4")
+    lengths = np.fromiter((len(piece) for _, piece in block), np.int64, len(block))
+    row, ends = np.repeat(np.array([row for row, _ in block], np.int32) * BITS, lengths), np.cumsum(lengths)
     flat, gram = seen.reshape(-1), points * np.uint32(0x9E3779B1)
     for n in (1, 2, 3):
-        if n > 1:  # n-grams of the texts laid end to end; those that cross into the next text are left out
+        if n > 1:  # n-grams of the pieces laid end to end; those that cross into the next piece are left out
             gram = (gram[:-1] ^ (gram[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA6B) + points[n - 1 :] * np.uint32(0xC2B2AE35)
         if not len(gram):
             break
@@ -41,8 +55,6 @@ def presence(texts: list[str]) -> np.ndarray:
             crossing = ends - k
             inside[crossing[(crossing >= 0) & (crossing < len(gram))]] = False
         flat[(row[: len(gram)] + (gram >> np.uint32(18)).astype(np.int32))[inside]] = True
-    rows = seen.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
 
 
 @dataclass(frozen=True)
@@ -63,10 +75,11 @@ class LanguageModel:
         @F.arrow_udf("struct<lang string, score double>")
         def predict(texts: pa.Array) -> pa.Array:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            rows = texts.to_pylist()
-            known = [i for i, t in enumerate(rows) if t and len(languages) and any(map(str.isalpha, t))]
-            for first in range(0, len(known), BATCH_TEXTS):
-                some = known[first : first + BATCH_TEXTS]
+            for first in range(0, len(texts) if len(languages) else 0, BATCH_TEXTS):
+                rows = dict(enumerate(texts.slice(first, BATCH_TEXTS).to_pylist(), first))
+                some = [i for i, t in rows.items() if t and any(map(str.isalpha, t))]
+                if not some:
+                    continue
                 margins = presence([rows[i] for i in some]) @ weights
                 lang[some] = languages[margins.argmax(1)]
                 score[some] = np.clip((margins.max(1) + 1) / 2, 0, 1)
