@@ -62,7 +62,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     deleted = F.transform(set_bits, lambda b: F.expr("value").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), b)))
     variants = cut.select(F.col("print").alias("other"), "segment", F.explode(F.concat(F.array("value"), deleted)).alias("value"))
     close = (F.col("print") != F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits)
-    pairs = cut.join(variants, ["segment", "value"]).where(close)
+    # Spark judges the variants by the size of the fingerprints, some thirty times too low, and would send them all to every task.
+    pairs = cut.join(variants.hint("merge"), ["segment", "value"]).where(close)
     return pairs.select(F.greatest("print", "other").alias("a"), F.least("print", "other").alias("b")).distinct()
 
 
