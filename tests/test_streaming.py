@@ -20,7 +20,7 @@ from kiln.sources.topic import publish, read_topic
 from kiln.sources.tables import HOURLY_USAGE, SCHEMAS
 from kiln.streaming import jobs as J
 from kiln.streaming import tables
-from kiln.streaming.sinks import run_available
+from kiln.streaming.sinks import run_available, stream_table
 from kiln.streaming.tables import StreamTable, newest
 
 
@@ -286,3 +286,14 @@ def test_peer_state_expiry_is_opt_in(spark, tmp_path, expire, expected):
         run_available(J.start_usage_peer_alerts(_stream(spark, "hourly_usage", folder), out, expire), chk)
     late = J.read_peer_alerts(spark, out).where((F.col("house_id") == 4)).collect()
     assert [r.alert for r in late] == [expected]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    at = dt.datetime(2026, 2, 10)
+    for day in (3, 1, 2):
+        rows = [(1, 0, dt.date(2026, 2, day), 7, float(day), at + dt.timedelta(days=day))]
+        spark.createDataFrame(rows, HOURLY_USAGE).coalesce(1).write.mode("append").parquet(str(tmp_path / "hourly_usage.parquet"))
+    for name, size, batches in (("one", {}, 1), ("each", {"batch_bytes": 1}, 3)):
+        writer = stream_table(spark, str(tmp_path), "hourly_usage", **size).writeStream.format("noop")
+        query = run_available(writer, str(tmp_path / name))
+        assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3 // batches] * batches
