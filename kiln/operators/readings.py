@@ -17,6 +17,8 @@ HOUSEHOLD = ["house_id", "household_id"]
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+#: Readings of one partition that are summed together in memory.
+PARTITION_ROWS = 1_000_000
 
 
 def distinct_readings(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
@@ -203,6 +205,14 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return p.select(*HOUSEHOLD, "hour_start", (F.col("value_sum") / F.col("readings")).alias("consumption"), "readings")
 
 
+def _dealt_by_hour(readings: DataFrame) -> DataFrame:
+    """Puts the readings of a household-hour into one partition, in partitions of about ``PARTITION_ROWS`` at any size of the table."""
+    keys, rows = [*HOUSEHOLD, "hour_epoch"], readings.count()
+    if rows <= PARTITION_ROWS * readings.sparkSession.sparkContext.defaultParallelism:
+        return readings.repartition(*keys)
+    return readings.repartition(-(-rows // PARTITION_ROWS), *keys)
+
+
 def _hour_grid(readings: DataFrame, step: int = MINUTE) -> DataFrame:
     """Every hour of each household's span with its real sums, counts and slot coverage.
 
@@ -212,10 +222,10 @@ def _hour_grid(readings: DataFrame, step: int = MINUTE) -> DataFrame:
     ``hour_epoch``, ``in_range`` (slots of the hour inside the span),
     ``value_sum``, ``readings`` and ``occupied`` (slots holding a reading).
     """
-    r = readings.select(
+    r = _dealt_by_hour(readings.select(
         *HOUSEHOLD, "reading_id", slot_start("epoch", HOUR).alias("hour_epoch"), slot_start("epoch", step).alias("slot"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
-    ).repartition(*HOUSEHOLD, "hour_epoch")
+    ))
     per_reading = r.groupBy(*HOUSEHOLD, "hour_epoch", "slot", "reading_id").agg(F.min("value").alias("value"))
     per_slot = per_reading.groupBy(*HOUSEHOLD, "hour_epoch", "slot").agg(
         F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("readings")

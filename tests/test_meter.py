@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -161,3 +162,13 @@ def test_gaps_and_filling_shuffle_the_readings_once(spark, sf, capsys):
         job(read_table(spark, sf, "readings")).explain()
         plan = capsys.readouterr().out
         assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == exchanges, job
+
+
+def test_more_readings_make_more_partitions_not_larger_ones(spark, monkeypatch):
+    rows = [(i, 1, i % 7, T0 + 60 * i, 1.0 * i, dt.datetime(2026, 3, 1)) for i in range(600)]
+    readings = spark.createDataFrame(rows, READINGS)
+    expected = sorted(map(tuple, R.filled_hourly_means(readings).collect()))
+    monkeypatch.setattr(R, "PARTITION_ROWS", 20)
+    dealt = R._dealt_by_hour(readings.withColumn("hour_epoch", F.expr("epoch - epoch % 3600")))
+    assert dealt.rdd.getNumPartitions() == 30
+    assert sorted(map(tuple, R.filled_hourly_means(readings).collect())) == expected
