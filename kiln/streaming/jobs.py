@@ -21,7 +21,7 @@ from kiln.operators import messages as M
 from kiln.operators.alerts import delivery_levels, group_totals, peer_levels, running_stray, whole_units
 from kiln.operators.usage import merge_hours
 from kiln.streaming.sinks import run_stream
-from kiln.streaming.state import drop_replays, fill_stream, score_stream
+from kiln.streaming.state import drop_replays, fill_stream, keep_state_on_disk, score_stream
 from kiln.streaming.tables import StreamTable, newest
 
 HOUSEHOLD = ["house_id", "household_id"]
@@ -130,6 +130,7 @@ def start_hourly_watermarked(readings: DataFrame, lateness: str = "2 hours") ->
     their first copy is within the watermark. Append mode: each hour is
     written once, when final.
     """
+    keep_state_on_disk(readings.sparkSession)
     r = readings.withColumn("event_time", F.timestamp_seconds("epoch")).withWatermark("event_time", lateness)
     r = r.dropDuplicatesWithinWatermark(["reading_id"])
     hourly = r.groupBy(*HOUSEHOLD, F.window("event_time", "1 hour").alias("w")).agg(

@@ -14,7 +14,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,12 +39,22 @@ def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Sets the session's state store to RocksDB, whose memory is bounded however many keys are held.
+
+    Each micro-batch saves what it changed rather than all that is held.
+    """
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    for option, value in {"changelogCheckpointing.enabled": True, "boundedMemoryUsage": True, "trackTotalNumberOfRows": False}.items():
+        spark.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{option}", value)
+
+
 def drop_replays(readings: DataFrame) -> DataFrame:
     """Streaming readings without replays, also across micro-batches.
 
-    Every reading id seen is remembered, so readings may arrive in any order.
-    Use the RocksDB state store for long runs: it keeps the ids on disk.
+    Every reading id seen is remembered, on disk, so readings may arrive in any order.
     """
+    keep_state_on_disk(readings.sparkSession)
     return readings.select("reading_id", "house_id", "household_id", "epoch", "value").dropDuplicates(["reading_id"])
 
 
@@ -149,6 +159,6 @@ def score_stream(
 
     Keeping state in maps needs the RocksDB state store, which is set for the session.
     """
-    rows.sparkSession.conf.set(STATE_STORE_KEY, ROCKSDB)
+    keep_state_on_disk(rows.sparkSession)
     scores = RunningScores(rows.schema, arrival, within, member, value, output, scale)
     return rows.groupBy(*group).transformWithState(scores, output, "append", "none")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import messages as M
 from kiln.operators import readings as R
 from kiln.operators import usage as U
+from kiln.session import ROCKSDB, STATE_STORE_KEY
 from kiln.sources.topic import publish, read_topic
 from kiln.sources.tables import HOURLY_USAGE, SCHEMAS
 from kiln.streaming import jobs as J
@@ -297,3 +298,11 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         writer = stream_table(spark, str(tmp_path), "hourly_usage", **size).writeStream.format("noop")
         query = run_available(writer, str(tmp_path / name))
         assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [3 // batches] * batches
+
+
+@pytest.mark.parametrize("start", [J.start_filled_readings, J.start_hourly_watermarked, lambda r: J.start_hourly_means(r, "unused")])
+def test_ids_of_readings_are_kept_on_disk(spark, small, start):
+    session = spark.newSession()
+    session.conf.set(STATE_STORE_KEY, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    start(stream_table(session, small, "readings"))
+    assert session.conf.get(STATE_STORE_KEY) == ROCKSDB
