@@ -21,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiln.session import ROCKSDB, STATE_STORE_KEY
 
+#: Memory for all state stores of an executor.
+STATE_MB = 1000
+
 FILL_STATE = T.StructType([T.StructField("last_slot", T.LongType())])
 
 FILLED = T.StructType([
@@ -42,10 +45,13 @@ def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Sets the session's state store to RocksDB, whose memory is bounded however many keys are held.
 
-    Each micro-batch saves what it changed rather than all that is held.
+    Each micro-batch saves what it changed rather than all that is held. The
+    stores of an executor share ``STATE_MB``: with much less, a micro-batch of
+    millions of new keys mostly waits for small buffers to be written out.
     """
     spark.conf.set(STATE_STORE_KEY, ROCKSDB)
-    for option, value in {"changelogCheckpointing.enabled": True, "boundedMemoryUsage": True, "trackTotalNumberOfRows": False}.items():
+    for option, value in {"changelogCheckpointing.enabled": True, "boundedMemoryUsage": True, "maxMemoryUsageMB": STATE_MB,
+                          "trackTotalNumberOfRows": False}.items():
         spark.conf.set(f"spark.sql.streaming.stateStore.rocksdb.{option}", value)
 
 

@@ -306,3 +306,10 @@ def test_ids_of_readings_are_kept_on_disk(spark, small, start):
     session.conf.set(STATE_STORE_KEY, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     start(stream_table(session, small, "readings"))
     assert session.conf.get(STATE_STORE_KEY) == ROCKSDB
+
+
+def test_state_stores_have_memory_for_millions_of_new_keys(spark, small):
+    session = spark.newSession()
+    J.start_filled_readings(stream_table(session, small, "readings"))
+    rocksdb = "spark.sql.streaming.stateStore.rocksdb"
+    assert session.conf.get(f"{rocksdb}.boundedMemoryUsage") == "true" and int(session.conf.get(f"{rocksdb}.maxMemoryUsageMB")) >= 1000
