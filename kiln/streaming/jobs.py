@@ -18,7 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kiln.functions.keys import alert_id, date_hour_start, date_of, hour_of, slot_start
 from kiln.operators import messages as M
-from kiln.operators.alerts import delivery_levels, group_totals, peer_levels, running_stray, whole_units
+from kiln.operators import series
+from kiln.operators.alerts import WHOLE, delivery_levels, group_totals, peer_levels, running_stray, whole_units
 from kiln.operators.usage import merge_hours
 from kiln.streaming.sinks import run_stream
 from kiln.streaming.state import drop_replays, fill_stream, keep_state_on_disk, score_stream
@@ -186,7 +187,8 @@ def start_peer_alerts(
     are skipped, running sums in arrival ``order`` are taken over the rest
     (spread by ``levels``), and the totals of earlier batches are added. State
     is one row of totals per hour, written anew with each batch, so a retried
-    batch starts from the same totals. Alerts already given stand.
+    batch starts from the same totals. Alerts already given stand. Besides
+    columns of a household-hour, ``order`` may name one other, its arrival time.
 
     With ``expire_after_s``, a row whose ``loaded_at`` is more than that many
     seconds past the end of its date is reported as ``expired`` with a null
@@ -194,32 +196,45 @@ def start_peer_alerts(
     passed by that much are dropped.
     """
     key = [*HOUSEHOLD, *hour]
+    home = list(dict.fromkeys([*key, date]))
+    arrival = [c for c in order if c not in key]
     totals = f"{out}/totals"
     day_end = F.unix_seconds(F.date_add(F.col(date), 1).cast("timestamp"))
+    late = F.lit(False) if expire_after_s is None else F.unix_micros("loaded_at") > (day_end + expire_after_s) * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rest = [c for c in order if c not in key]
-        given = batch.where(F.col("consumption").isNotNull())
-        first = given.groupBy(*key, *([date] if date not in key else [])).agg(F.min(F.struct(*rest, "consumption")).alias("_first"))
-        fresh = first.select("*", "_first.*").drop("_first").withColumn("_x", whole_units("consumption"))
         alerts = StreamTable(spark, f"{out}/alerts", date)
-        known = alerts.before_on(batch_id, batch)
+        given = batch.where(F.col("consumption").isNotNull())
+        dates = alerts.touched(given)
+        rows = given.select(*home, *arrival, "consumption", F.lit(False).alias("_known"))
+        known = alerts.before(batch_id, dates.__contains__)
         if known is not None:
-            fresh = fresh.join(known.select(*key), on=key, how="left_anti")
-        late = F.lit(False) if expire_after_s is None else F.unix_micros("loaded_at") > (day_end + expire_after_s) * 1_000_000
-        fresh = fresh.withColumn("expired", late).persist()
+            nothing = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in [*arrival, "consumption"]]
+            rows = rows.unionByName(known.select(*home, *nothing, F.lit(True).alias("_known")))
+        sizes = rows.groupBy(*hour).agg(F.count("*").alias("n"), F.max(F.abs("consumption")).alias("top"))
+        n, top = (v or 0 for v in sizes.agg(F.max("n"), F.max("top")).first())
+        crowded = n > series.WINDOW_ROWS
+        # One shuffle by hour serves dropping copies and the running sums, unless an hour is too large for one task.
+        first = (rows if crowded else rows.repartition(*hour)).groupBy(*home, *arrival).agg(F.min("consumption").alias("consumption"), F.max("_known").alias("_known"))
+        for at in arrival:
+            first = first.groupBy(*home).agg(F.min_by("consumption", at).alias("consumption"), F.min(at).alias(at), F.max("_known").alias("_known"))
+        # Sums of squares that surely fit are taken in 64 bits, several times faster than in decimals.
+        units = "long" if n * (top * 1000 + 1) ** 2 < 2**62 else WHOLE
+        fresh = first.where("NOT _known").withColumns({"_x": whole_units("consumption", kind=units), "expired": late})
+        fresh = fresh.persist() if crowded else fresh
         earlier = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}") if batch_id else None
-        scored = running_stray(fresh.where(~F.col("expired")), hour, order, "_x", levels=levels, earlier=earlier)
-        expired = fresh.where("expired").withColumn("alert", F.lit(None).cast("int"))
-        columns = list(dict.fromkeys([*key, date, "consumption", "alert", "expired"]))
-        alerts.write(scored.select(columns).unionByName(expired.select(columns)), batch_id)
-        kept = group_totals(fresh.where(~F.col("expired")), hour, "_x", earlier)
+        scored = running_stray(fresh, [*hour, "expired"], order, "_x", levels=levels if crowded else (),
+                               earlier=None if earlier is None else earlier.withColumn("expired", F.lit(False)))
+        alerts.write(scored.select(*home, "consumption", F.when(~F.col("expired"), F.col("alert")).alias("alert"), "expired"), batch_id)
+        if crowded:
+            fresh.unpersist()
+        counted = alerts.added(batch_id, dates.__contains__).where("NOT expired").withColumn("_x", whole_units("consumption"))
+        kept = group_totals(counted, hour, "_x", earlier)
         if expire_after_s is not None:
             clock = batch.agg(F.unix_seconds(F.max("loaded_at"))).first()[0]
             kept = kept.where(day_end + expire_after_s >= F.lit(clock).cast("long")) if clock is not None else kept
         kept.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
-        fresh.unpersist()
 
     return values.writeStream.foreachBatch(handle)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kiln.operators import series
+from kiln.operators.alerts import stray_flag
 from kiln.operators.series import expand_range, with_previous, with_running_sums
 
 
@@ -54,3 +55,16 @@ def test_expand_range_is_chunked_and_exact(spark):
     assert rows[1] == list(range(0, 601, 60))
     assert 2 not in rows
     assert rows[3] == [120]
+
+
+@pytest.mark.parametrize("kind", ["long", "decimal(38,0)"])
+@pytest.mark.parametrize("side", ["both", "high"])
+def test_stray_values_are_told_exactly_from_ties(spark, kind, side):
+    big = 2_000_000_000
+    sets = [[big, -big], [big, 0, 0, 0], [0, big, big + 1], [7, 7, 7], [1, 2, 3, big], [5]]
+    rows = [(len(v), sum(v), sum(x * x for x in v), x) for v in sets for x in v]
+    df = spark.createDataFrame(rows, "n long, s long, q long, x long").select("n", *[F.col(c).cast(kind).alias(c) for c in "sqx"])
+    got = df.select("n", "s", "q", "x", stray_flag(*map(F.col, "nsqx"), side).alias("alert")).collect()
+    for r in got:
+        n, s, q, x = map(int, r[:4])
+        assert r.alert == int((n * x - s) ** 2 > n * q - s * s and (side == "both" or n * x > s))

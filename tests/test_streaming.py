@@ -67,6 +67,18 @@ def test_readings_that_arrive_out_of_order_are_kept(spark, odd, tmp_path):
     assert spark.read.parquet(filled).where("not filled").count() == readings.select("reading_id").distinct().count()
 
 
+@pytest.mark.parametrize("most,factor", [(1_000_000, 1.0), (10, 1.0), (10, 1e9)])
+def test_peer_alerts_do_not_depend_on_the_size_of_hours_or_values(spark, small, tmp_path, monkeypatch, most, factor):
+    monkeypatch.setattr("kiln.operators.series.WINDOW_ROWS", most)
+    usage = spark.read.parquet(f"{small}/hourly_usage.parquet").where("usage_date < '2026-01-04'")
+    usage = usage.withColumns({"loaded_at": F.to_timestamp("usage_date"), "consumption": F.round("consumption") * factor})
+    out = str(tmp_path / "out")
+    for _ in _deliver(spark, usage, ["usage_date", "house_id", "household_id"], 2, str(tmp_path / "in")):
+        run_available(J.start_usage_peer_alerts(_stream(spark, "hourly_usage", str(tmp_path / "in")), out), str(tmp_path / "chk"))
+    cols = ["house_id", "household_id", "usage_date", "usage_hour", "alert"]
+    assert _rows(J.read_peer_alerts(spark, out), cols) == _rows(U.peer_alerts(usage), cols)
+
+
 def test_households_with_large_numbers_stay_apart(spark, tmp_path):
     rows = "(1L, 16777216L, 1.0D), (2L, 0L, 2.0D) as t(house_id, household_id, consumption)"
     usage = spark.sql(f"select *, date'2026-01-01' usage_date, 5 usage_hour, timestamp'2026-01-01 06:00:00' loaded_at from values {rows}")
